@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+# Ship this module's functions by value, so Python workers need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Client platforms, tried in this order against the user agent; 'Macintosh' reports as 'Mac'.
 PLATFORMS = [("iPhone", "iPhone"), ("iPad", "iPad"), ("Android", "Android"),
              ("Windows", "Windows"), ("Macintosh", "Mac"), ("Linux", "Linux")]

@@ -10,7 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import reports, star
+from playmart.plans import activity, audits, reports, star
 from playmart.sources.tables import read_parquet_table
 
 DEFAULT_LOAD_TIME = _dt.datetime(2026, 1, 25, 0, 0, 0)
@@ -118,3 +118,128 @@ def level_share_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def plays_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
     return reports.plays_by_release_decade(_plays(spark, folder), _songs_dim(spark, folder))
+
+
+# --- audits ----------------------------------------------------------------------------
+
+
+def not_null_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.not_null_rejects(_events(spark, folder), _songs(spark, folder))
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_keys(_events(spark, folder), _songs(spark, folder))
+
+
+def fact_dimension_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    events, songs = _events(spark, folder), _songs(spark, folder)
+    plays = star.build_plays(events, songs, with_ids=False)[0]
+    return audits.fact_dimension_integrity(
+        plays, star.build_users(events)[0], star.build_songs(songs)[0],
+        star.build_artists(songs)[0], star.build_time(plays))
+
+
+def catalog_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.catalog_conflicts(_songs(spark, folder))
+
+
+def unmatched_plays(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unmatched_plays(_events(spark, folder), _songs(spark, folder))
+
+
+def near_miss_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.near_miss_matches(_events(spark, folder), _songs(spark, folder))
+
+
+def song_length_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.song_length_mismatch(_events(spark, folder), _songs(spark, folder))
+
+
+def shared_session_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.shared_session_ids(_events(spark, folder))
+
+
+def user_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.user_attribute_conflicts(_events(spark, folder))
+
+
+def session_item_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.session_item_gaps(_events(spark, folder))
+
+
+def catalog_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.catalog_match_rate(_events(spark, folder), _songs(spark, folder))
+
+
+# --- listener activity -----------------------------------------------------------------
+
+def event_time_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.event_time_parts(_events(spark, folder))
+
+
+def dedupe_stage_events(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.dedupe_stage_events(_events(spark, folder))
+
+
+def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_active_users(_events(spark, folder))
+
+
+def user_level_history(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.user_level_history(_events(spark, folder))
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.session_summary(_events(spark, folder))
+
+
+def inactivity_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    return activity.inactivity_sessions(_events(spark, folder), gap_minutes)
+
+
+def listening_time_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.listening_time_per_user(_events(spark, folder))
+
+
+def paid_conversion_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.paid_conversion_by_week(_events(spark, folder))
+
+
+def ad_exposure_free_users(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.ad_exposure_free_users(_events(spark, folder))
+
+
+def upgrade_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.upgrade_funnel(_events(spark, folder))
+
+
+def churned_users(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.churned_users(_events(spark, folder))
+
+
+def error_rate_by_page(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.error_rate_by_page(_events(spark, folder))
+
+
+def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.retention_cohorts(_events(spark, folder))
+
+
+def user_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.user_activity_span(_events(spark, folder))
+
+
+def plays_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.plays_by_state(_events(spark, folder))
+
+
+def platform_share(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.platform_share(_events(spark, folder))
+
+
+def rolling_7day_plays(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rolling_7day_plays(_events(spark, folder))
+
+
+def song_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.song_feedback(_events(spark, folder))
