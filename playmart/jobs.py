@@ -10,7 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity, audits, reports, star
+from playmart.plans import activity, audits, log_audits, reports, star
 from playmart.sources.tables import read_parquet_table
 
 DEFAULT_LOAD_TIME = _dt.datetime(2026, 1, 25, 0, 0, 0)
@@ -243,3 +243,30 @@ def rolling_7day_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_feedback(spark: SparkSession, folder: str) -> DataFrame:
     return activity.song_feedback(_events(spark, folder))
+
+
+# --- raw log audits --------------------------------------------------------------------
+
+def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/log_lines.parquet").select(
+        "file_path", "line_no", "line")
+
+
+def _jsonpaths(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/log_jsonpaths.parquet")
+
+
+def log_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return log_audits.log_file_audit(_log_lines(spark, folder), _jsonpaths(spark, folder))
+
+
+def late_events_report(spark: SparkSession, folder: str) -> DataFrame:
+    return log_audits.late_events_report(_log_lines(spark, folder), _jsonpaths(spark, folder))
+
+
+def schema_drift_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return log_audits.schema_drift_keys(_log_lines(spark, folder), _jsonpaths(spark, folder))
+
+
+def resent_file_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return log_audits.resent_file_detection(_log_lines(spark, folder))

@@ -85,33 +85,38 @@ def _json_paths(paths) -> list[str]:
     return list(paths)
 
 
-def _extract(v: Column, path: str, i: int) -> list[Column]:
-    """JSON text (kind) and string value of one path, as columns ``_j{i}`` and ``_s{i}``."""
+def _is_text(dtype: T.DataType) -> bool:
+    return isinstance(dtype, T.StringType)
+
+
+def _extract(v: Column, path: str, i: int, dtype: T.DataType) -> list[Column]:
+    """String form ``_s{i}`` of one path and, for text columns, its JSON text ``_j{i}``."""
     lit_path = F.lit(path)
-    return [F.to_json(F.try_variant_get(v, lit_path, "variant")).alias(f"_j{i}"),
-            F.try_variant_get(v, lit_path, "string").alias(f"_s{i}")]
-
-
-def _typed(j: Column, s: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, is-bad-value) from a value's JSON text ``j`` and string form ``s``."""
-    is_null = j.isNull() | (j == "null")
-    is_str = j.startswith('"')
-    is_num = j.rlike(r"^-?[0-9]")
-    empty_str = is_str & (s == "")
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        ok_text = (is_str | is_num) & s.rlike(INT_TEXT)
-        value = F.when(ok_text, s.try_cast(dtype))
-    elif isinstance(dtype, T.DoubleType):
-        ok_text = (is_str & s.rlike(NUMBER_TEXT)) | is_num
-        value = F.when(ok_text, s.try_cast(dtype))
-    else:
-        plain = F.regexp_replace(F.regexp_replace(
-            s.try_cast("decimal(38,15)").cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-        num_text = F.when(s.rlike("[eE]"), F.coalesce(plain, s)).otherwise(s)
-        value = (F.when(is_str, s).when(is_num, num_text)
-                 .when(j.isin("true", "false"), j))
-    value = F.when(is_null | empty_str, F.lit(None).cast(dtype)).otherwise(value).cast(dtype)
-    bad = ~is_null & ~empty_str & value.isNull()
+    out = [F.try_variant_get(v, lit_path, "string").alias(f"_s{i}")]
+    if _is_text(dtype):
+        out.append(F.to_json(F.try_variant_get(v, lit_path, "variant")).alias(f"_j{i}"))
+    return out
+
+
+def _typed(s: Column, j: Column | None, dtype: T.DataType) -> tuple[Column, Column]:
+    """(typed value, is-bad-value) of one path from its string form (and JSON text).
+
+    Numbers and strings both reach numeric columns as text: an integer column takes
+    integer text, a double column any decimal or E-notation number, and an empty string is
+    NULL. Objects, arrays and booleans never pass the number patterns, so they are bad
+    values. A text column keeps a JSON string as is, writes a number in plain decimal
+    form, and refuses objects and arrays.
+    """
+    if _is_text(dtype):
+        complex_value = j.startswith("{") | j.startswith("[")
+        plain = F.regexp_replace(s.try_cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
+        value = (F.when(complex_value, F.lit(None).cast("string"))
+                 .when(~j.startswith('"') & s.contains("E"), F.coalesce(plain, s))
+                 .otherwise(s))
+        return value, F.coalesce(complex_value, F.lit(False))
+    pattern = INT_TEXT if isinstance(dtype, (T.IntegerType, T.LongType)) else NUMBER_TEXT
+    value = F.when(s.rlike(pattern), s.try_cast(dtype)).cast(dtype)
+    bad = s.isNotNull() & (s != "") & value.isNull()
     return value, bad
 
 
@@ -134,10 +139,12 @@ def parse_records(records: DataFrame, text_col: str, schema: T.StructType,
         F.col("_v").isNotNull() & text.rlike(r"^\s*\{")
         & (F.expr(f"json_array_length('[' || `{text_col}` || ']')") == 1), F.lit(False))
     extracted = parsed.select(*base, "_blank", one_object.alias("_one"),
-                              *[c for i, p in enumerate(paths) for c in _extract(F.col("_v"), p, i)])
+                              *[c for i, (p, f) in enumerate(zip(paths, schema.fields))
+                                for c in _extract(F.col("_v"), p, i, f.dataType)])
     typed, bads = [], []
     for i, field in enumerate(schema.fields):
-        value, bad = _typed(F.col(f"_j{i}"), F.col(f"_s{i}"), field.dataType)
+        j = F.col(f"_j{i}") if _is_text(field.dataType) else None
+        value, bad = _typed(F.col(f"_s{i}"), j, field.dataType)
         typed.append(value.alias(field.name))
         bads.append(bad.alias(f"_b{i}"))
     flagged = extracted.select(*base, "_blank", "_one", *typed, *bads)
