@@ -10,7 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity, audits, log_audits, reports, star
+from playmart.plans import activity, audits, colisten, estimates, log_audits, reports, star
 from playmart.sources.tables import read_parquet_table
 
 DEFAULT_LOAD_TIME = _dt.datetime(2026, 1, 25, 0, 0, 0)
@@ -270,3 +270,43 @@ def schema_drift_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def resent_file_detection(spark: SparkSession, folder: str) -> DataFrame:
     return log_audits.resent_file_detection(_log_lines(spark, folder))
+
+
+# --- co-listening ----------------------------------------------------------------------
+
+def song_cooccurrence(spark: SparkSession, folder: str, min_sessions: int = 5) -> DataFrame:
+    return colisten.song_cooccurrence(_plays(spark, folder), min_sessions)
+
+
+def next_song_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return colisten.next_song_transitions(_plays(spark, folder, with_ids=True))
+
+
+def artist_colisten_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return colisten.artist_colisten_rank(_plays(spark, folder))
+
+
+def artist_communities(spark: SparkSession, folder: str, m: int = 3) -> DataFrame:
+    return colisten.artist_communities(_plays(spark, folder), m)
+
+
+# --- estimates -------------------------------------------------------------------------
+
+def approx_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_daily_listeners(_events(spark, folder))
+
+
+def approx_listeners_per_artist(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_listeners_per_artist(_plays(spark, folder))
+
+
+def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_session_length_quantiles(_events(spark, folder))
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_heavy_hitter_songs(_events(spark, folder))
+
+
+def artist_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.artist_coordinates(_artists_dim(spark, folder))
