@@ -10,7 +10,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity, audits, colisten, estimates, log_audits, reports, star
+from playmart.plans import (activity, audits, colisten, estimates, incremental, layouts, log_audits,
+                            pipeline, reports, star, upserts)
+from playmart.session import new_scratch_dir
+from playmart.sources import ingest
 from playmart.sources.tables import read_parquet_table
 
 DEFAULT_LOAD_TIME = _dt.datetime(2026, 1, 25, 0, 0, 0)
@@ -310,3 +313,83 @@ def approx_heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
 
 def artist_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.artist_coordinates(_artists_dim(spark, folder))
+
+
+# --- storing, merging and appending ---------------------------------------------------
+
+def _star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    tables, _ = pipeline.build_star(_events(spark, folder), _songs(spark, folder))
+    tables["time_table"] = star.build_time(tables["songplay"])
+    return tables
+
+
+def load_star(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Build, check and publish the star tables from the staged tables in ``folder``."""
+    return pipeline.load_star(spark, _events(spark, folder), _songs(spark, folder),
+                              namespace or new_scratch_dir(spark, "ns"))
+
+
+def bucketed_fact(spark: SparkSession, folder: str, buckets: int = 8,
+                  db: str | None = None) -> DataFrame:
+    """Store the fact bucketed and sorted on its id; return it as read back."""
+    import uuid
+    db = db or f"playmart_{uuid.uuid4().hex[:10]}"
+    return layouts.store_bucketed(spark, _star_tables(spark, folder), db, buckets,
+                                  location=new_scratch_dir(spark, "db"))
+
+
+def append_insert(spark: SparkSession, folder: str, db: str | None = None) -> DataFrame:
+    """Store the fact, append a second build numbered on from the stored maximum."""
+    import uuid
+    db = db or f"playmart_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{new_scratch_dir(spark, 'db')}'")
+    events, songs = _events(spark, folder), _songs(spark, folder)
+    first = star.build_plays(events, songs)[0]
+    return layouts.append_fact(spark, db, first,
+                               lambda seed: star.build_plays(events, songs, seed=seed)[0])
+
+
+def star_partitioned_write(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return layouts.write_partitioned(spark, _star_tables(spark, folder),
+                                     root or new_scratch_dir(spark, "star"))
+
+
+def _batch_events(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = ingest.parse_log_lines(_log_lines(spark, folder), _jsonpaths(spark, folder))
+    return ingest.split_loaded(parsed, ingest.schemas.STAGE_EVENTS.schema, "log",
+                               ["file_path", "line_no"], "line")[0]
+
+
+def _batch_songs(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.parquet(f"{folder.rstrip('/')}/song_files.parquet").select("file_path", "body")
+    parsed = ingest.parse_song_documents(files)
+    return ingest.split_loaded(parsed, ingest.schemas.STAGE_SONGS.schema, "catalog",
+                               ["file_path"], "body")[0]
+
+
+def users_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return upserts.users_dim_upsert(_events(spark, folder), _batch_events(spark, folder))
+
+
+def songs_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return upserts.songs_upsert(_songs(spark, folder), _batch_songs(spark, folder))
+
+
+def artists_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return upserts.artists_upsert(_songs(spark, folder), _batch_songs(spark, folder))
+
+
+def incremental_log_load(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Publish the star schema from the staged tables, then append the raw log batch."""
+    ns = namespace or new_scratch_dir(spark, "ns")
+    events, songs = _events(spark, folder), _songs(spark, folder)
+    from playmart.sources import store
+    run_id = store.new_run_id()
+    locs = {}
+    for name, df in (("stage_events", events), ("stage_songs", songs)):
+        locs[name] = store.run_folder(ns, run_id, name)
+        df.write.mode("errorifexists").parquet(locs[name])
+    store.publish(spark, ns, run_id, locs)
+    pipeline.load_star(spark, spark.read.parquet(locs["stage_events"]),
+                       spark.read.parquet(locs["stage_songs"]), ns).collect()
+    return incremental.append_log_batch(spark, ns, _log_lines(spark, folder), _jsonpaths(spark, folder))
