@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship this module's functions by value, so Python workers need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,7 +26,7 @@ def _normalize(s: str | None) -> str | None:
     return unicodedata.normalize("NFC", s).strip().lower()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normalize_udf(s: pd.Series) -> pd.Series:
     return s.map(_normalize, na_action="ignore")
 
