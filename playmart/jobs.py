@@ -393,3 +393,21 @@ def incremental_log_load(spark: SparkSession, folder: str, namespace: str | None
     pipeline.load_star(spark, spark.read.parquet(locs["stage_events"]),
                        spark.read.parquet(locs["stage_songs"]), ns).collect()
     return incremental.append_log_batch(spark, ns, _log_lines(spark, folder), _jsonpaths(spark, folder))
+
+
+# --- listener models -------------------------------------------------------------------
+
+def listener_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from playmart.plans import models
+    return models.listener_segments(_events(spark, folder))
+
+
+def churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probabilities per user; ``models.churn_model`` also returns the held-out ROC AUC."""
+    from playmart.plans import models
+    return models.churn_model(_events(spark, folder))[0]
+
+
+def upgrade_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    from playmart.plans import models
+    return models.upgrade_propensity(_events(spark, folder), _batch_events(spark, folder))[0]
