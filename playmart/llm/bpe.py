@@ -4,13 +4,13 @@ A pair of neighbouring bytes that occurs inside no token of the vocabulary can n
 across, so a text may be cut there. The fragments are encoded independently and concatenated.
 Cuts are made only where the vocabulary's pre-tokenizer gives the same pieces on both sides:
 between two ASCII letters, between two ASCII digits, and before white space that follows a
-visible ASCII character. Fragments are short and repeat often, so most come from a cache.
+visible ASCII character. Such places are frequent, so a text of any length falls into fragments
+of about `FRAGMENT_BYTES`, which bounds the work and memory of one merge run.
 """
 
 from __future__ import annotations
 
 import json
-import os
 from functools import lru_cache
 
 import numpy as np
@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 
 from playmart.llm.columns import append_columns, text_buffer
 
-#: Fragments kept per task; the cache starts anew beyond them.
-CACHE_FRAGMENTS = 400_000
+#: A fragment ends at the first forced boundary after so many bytes.
+FRAGMENT_BYTES = 4096
+#: How byte-level vocabularies of this format part a text before merging.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LETTER, _DIGIT, _VISIBLE, _BLANK = (np.zeros(256, bool) for _ in range(4))
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _DIGIT[0x30:0x3A] = True
@@ -40,18 +42,15 @@ class ForcedBoundaryCodec:
     """Encodes and decodes texts with a byte-level BPE vocabulary in the tokenizers JSON format."""
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         spec, symbols = json.loads(definition), byte_of_symbol()
-        added = {a["id"]: a["content"].encode() for a in spec["added_tokens"]}
-        tokens = {i: bytes(map(symbols.__getitem__, t)) for t, i in spec["model"]["vocab"].items() if i not in added} | added
+        special = {a["content"]: a["id"] for a in spec["added_tokens"]}
+        ranks = {bytes(map(symbols.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.merger = tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+        tokens = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
         self.token_bytes = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.cuts = self._forced_pairs(tokens.values())
-        self.cache: dict[bytes, bytes] = {}
 
     @staticmethod
     def _forced_pairs(tokens) -> np.ndarray:
@@ -67,22 +66,16 @@ class ForcedBoundaryCodec:
         """For each text, its ids as little-endian unsigned 32-bit integers."""
         pair = data[:-1].astype(np.uint16) << 8
         pair |= data[1:]
-        cut = np.union1d(np.flatnonzero(self.cuts[pair]) + 1, offsets)
-        raw, cache = data.tobytes(), self.cache
-        bounds = cut.tolist()
-        pieces = [raw[a:b] for a, b in zip(bounds, bounds[1:])]
-        new = [p for p in set(pieces) if p not in cache]
-        if new:
-            if len(cache) > CACHE_FRAGMENTS:
-                cache.clear()
-                new = list(set(pieces))
-            for start in range(0, len(new), 20_000):
-                part = new[start:start + 20_000]
-                for p, e in zip(part, self.tokenizer.encode_batch([p.decode() for p in part], add_special_tokens=False)):
-                    cache[p] = np.array(e.ids, "<u4").tobytes()
-        coded = list(map(cache.__getitem__, pieces))
-        first = np.searchsorted(cut, offsets).tolist()
-        return [b"".join(coded[a:b]) for a, b in zip(first, first[1:])]
+        cuts, raw, out = np.flatnonzero(self.cuts[pair]) + 1, data.tobytes(), []
+        for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
+            ids = []
+            while start < end:
+                nth = np.searchsorted(cuts, start + FRAGMENT_BYTES)
+                stop = min(end, int(cuts[nth])) if nth < len(cuts) else end
+                ids += self.merger.encode(raw[start:stop].decode(), allowed_special="all")
+                start = stop
+            out.append(np.array(ids, "<u4").tobytes())
+        return out
 
     def decode(self, ids: bytes) -> str:
         """The text of the ids, special tokens included; broken UTF-8 becomes U+FFFD."""
@@ -91,7 +84,7 @@ class ForcedBoundaryCodec:
 
 @lru_cache(maxsize=2)
 def codec(definition: str) -> ForcedBoundaryCodec:
-    """One codec per vocabulary and Python worker, with its cache."""
+    """One codec per vocabulary and Python worker."""
     return ForcedBoundaryCodec(definition)
 
 

@@ -23,7 +23,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 12
 EMBEDDING = 8
 #: Labelled excerpts per language that the network is fitted on, and their length in characters.
-EXCERPTS = 1200
+EXCERPTS = 800
 EXCERPT_CHARS = 400
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -57,24 +57,17 @@ class ByteNetwork:
     out: np.ndarray
     out_bias: np.ndarray
 
-    def tables(self) -> list[list[np.ndarray]]:
-        """Each filter's response to each byte, by width and place under the filter."""
-        return [[self.embedding @ k[o] for o in range(k.shape[0])] for k in self.kernels]
-
-    def pooled(self, x: np.ndarray, tables: list[list[np.ndarray]]) -> np.ndarray:
-        best = []
-        for by_place in tables:
-            n = x.shape[1] - len(by_place) + 1
-            sums = by_place[0].take(x[:, :n], axis=0)
-            for o, table in enumerate(by_place[1:], 1):
-                sums += table.take(x[:, o:o + n], axis=0)
-            best.append(sums.max(axis=1))
-        return np.maximum(np.concatenate(best, axis=1) + self.bias, 0)
+    def responses(self, x: np.ndarray) -> np.ndarray:
+        """Of every filter at every place; narrow filters are wide ones with zeros at the end."""
+        wide = max(WIDTHS)
+        matrix = np.concatenate([np.pad(k, ((0, wide - len(k)), (0, 0), (0, 0))) for k in self.kernels], axis=2)
+        x = np.pad(x, ((0, 0), (0, wide - 1)), constant_values=0x20)
+        seen = np.lib.stride_tricks.sliding_window_view(self.embedding[x].reshape(len(x), -1), wide * EMBEDDING, axis=1)
+        return seen[:, ::EMBEDDING] @ matrix.reshape(wide * EMBEDDING, -1)
 
     def log_probabilities(self, x: np.ndarray) -> np.ndarray:
-        tables = self.tables()
-        parts = [self.pooled(x[i:i + 256], tables) for i in range(0, len(x), 256)]
-        return log_softmax(np.concatenate(parts) @ self.out + self.out_bias)
+        best = np.concatenate([self.responses(x[i:i + 128]).max(axis=1) for i in range(0, len(x), 128)])
+        return log_softmax(np.maximum(best + self.bias, 0) @ self.out + self.out_bias)
 
     def classify(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the number of its label and that label's probability."""
@@ -92,7 +85,7 @@ def log_softmax(z: np.ndarray) -> np.ndarray:
     return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 12, seed: int = 7) -> ByteNetwork:
+def train(texts: list[str], labels: list[str], epochs: int = 6, seed: int = 7) -> ByteNetwork:
     """Fits the network by Adam on the windows of the texts; the same input gives the same network."""
     names = sorted(set(labels))
     x, owner = windows([normal_bytes(t) for t in texts])
@@ -121,23 +114,21 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, seed: int = 7)
 def gradients(p: dict, x: np.ndarray, y: np.ndarray) -> dict:
     """Of the mean cross-entropy; only the window under each filter's largest response counts."""
     net = ByteNetwork([], p["e"], [p[w] for w in WIDTHS], p["b"], p["o"], p["ob"])
-    rows, best, place = np.arange(len(x)), [], []
-    for by_place in net.tables():
-        n = x.shape[1] - len(by_place) + 1
-        sums = sum(t.take(x[:, o:o + n], axis=0) for o, t in enumerate(by_place))
-        place.append(sums.argmax(axis=1))
-        best.append(sums.max(axis=1))
-    hidden = np.maximum(np.concatenate(best, axis=1) + p["b"], 0)
+    rows, all_responses = np.arange(len(x)), net.responses(x)
+    place = all_responses.argmax(axis=1)
+    hidden = np.maximum(all_responses.max(axis=1) + p["b"], 0)
+    x = np.pad(x, ((0, 0), (0, max(WIDTHS) - 1)), constant_values=0x20)
     d = np.exp(log_softmax(hidden @ p["o"] + p["ob"]))
     d[rows, y] -= 1
     d /= len(x)
     back = (d @ p["o"].T) * (hidden > 0)
     out = {"o": hidden.T @ d, "ob": d.sum(0), "b": back.sum(0), "e": np.zeros_like(p["e"])}
     for i, w in enumerate(WIDTHS):
-        g = back[:, i * FILTERS:(i + 1) * FILTERS]
+        own = slice(i * FILTERS, (i + 1) * FILTERS)
+        g = back[:, own]
         out[w] = np.zeros_like(p[w])
         for o in range(w):
-            byte = x[rows[:, None], place[i] + o]
+            byte = x[rows[:, None], place[:, own] + o]
             out[w][o] = np.einsum("bfe,bf->ef", p["e"][byte], g)
             np.add.at(out["e"], byte, g[:, :, None] * p[w][o].T[None])
     return out
