@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, decontaminate, language, quality
+from playmart.llm import bpe, decontaminate, language, neardup, personal, phrases, quality, suffixes, warc
+from playmart.session import new_scratch_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +49,41 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and the verdict of risk-controlled rules for every document."""
     judged = quality.judge(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to web archives and reads every capture back."""
+    path = new_scratch_dir(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), path)
+    found = warc.captures(warc.read_records(spark, path, with_payload=False))
+    number = lambda name: warc.metadata_field(name).cast("bigint")
+    return found.select(number("page-id").alias("page_id"), F.coalesce("response.payload_bytes", number("payload-bytes")).alias("payload_bytes"),
+                        F.col("response.payload_digest"), F.col("response.record_type"), number("refers-to-page-id").alias("refers_to"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = personal.find(docs, personal.fit(docs), keep_text=False)
+    count = lambda kind: F.size(F.filter("certain_spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(text("certain_spans"), 256).alias("base_sha256"), text("private_spans").alias("spans"))
+
+
+def without_recurring_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words that recur in the corpus."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    kept = phrases.remove_recurring(docs)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 100 bytes that occurred earlier in the corpus."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    kept = suffixes.remove_earlier(docs)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the id of its class of near duplicates."""
+    return neardup.duplicate_classes(table(spark, folder, "documents")).withColumnRenamed("doc", "doc_id")
