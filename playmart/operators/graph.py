@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import ensure_checkpoint_dir
+from playmart.session import ensure_checkpoint_dir, new_scratch_dir
 
 
 def co_membership_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -59,29 +59,31 @@ def co_membership_pagerank(incidence: DataFrame, damping: float = 0.85, tol: flo
     return state.select("id", "rank")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000,
-                         checkpoint_every: int = 3) -> DataFrame:
-    """Label every vertex with the smallest vertex id of its component.
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every vertex (``id``) with the smallest vertex id of its component.
 
-    ``edges``: undirected pairs ``src``, ``dst``. Min-label propagation: each round every
-    vertex takes the smallest label among itself and its neighbours, until no label
-    changes. Returns ``id``, ``component``.
+    ``edges``: undirected pairs ``src``, ``dst``. Each round links the larger neighbours of every
+    vertex, and then the smaller ones, to the smallest, until the graph is a set of stars. The
+    number of rounds grows with the logarithm of the longest path. Each round's edges are written
+    to the shared checkpoint folder. Returns ``id``, ``component``.
     """
     spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                             F.col("src").alias("dst"))).distinct()
-    und = und.checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("component")).checkpoint(eager=True)
-    for i in range(max_iter):
-        msgs = und.join(labels.select(F.col("id").alias("src"), "component"), "src") \
-            .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("_m"))
-        new = labels.join(msgs, "id", "left").select(
-            "id", F.least("component", F.coalesce("_m", F.col("component"))).alias("component"),
-            F.col("component").alias("_old"))
-        new = new.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.filter(F.col("component") != F.col("_old")).limit(1).count()
-        labels = new.drop("_old")
-        if changed == 0:
+    scratch = new_scratch_dir(spark, "components")
+    links = (edges.filter(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
+    before, turn = None, 0
+    while True:
+        links.write.parquet(f"{scratch}/{turn}")
+        links = spark.read.parquet(f"{scratch}/{turn}")
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now[0] == 0 or now == before:
             break
-    return labels
+        before, turn = now, turn + 1
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        links = (large.join(least, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+    return vertices.join(links.select(F.col("u").alias("id"), "v"), "id", "left").select(
+        "id", F.coalesce("v", "id").alias("component"))
