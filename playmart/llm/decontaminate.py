@@ -10,6 +10,7 @@ a number of words, so that a benchmark of any size works: further blocks are fur
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -194,3 +195,36 @@ def merged(spans: list[tuple[int, int]]) -> list[int]:
         else:
             out += [a, b]
     return out
+
+
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
+                     item_text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+    """`docs` with every benchmark passage cut out of the text, from its first word to its last.
+
+    Texts without such passages, null ones too, stay as they are.
+    """
+    marked = mark(docs, benchmark, text, item_id, item_text, window)
+    rest = marked.select(*[c for c in marked.columns if c not in (text, "n_words", "hit_items")], F.col(quoted(text)).alias("__text"))
+
+    def run(batches):
+        for batch in batches:
+            spans, texts = (batch.column(batch.schema.names.index(c)).to_pylist() for c in ("hit_spans", "__text"))
+            own = [cut(t, s) if s else t for t, s in zip(texts, spans)]
+            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in kept], pa.array(own, pa.string())], names=[*kept, text])
+
+    kept = [c for c in rest.columns if c not in ("hit_spans", "__text")]
+    schema = rest.select(*kept, F.col("__text").alias(text)).schema
+    return rest.mapInArrow(run, schema).select(*[c for c in docs.columns if c in schema.names])
+
+
+def cut(text: str, spans: list[int]) -> str:
+    """The text without the words of the spans (flat starts and ends) and what stands between them."""
+    places = [m.span() for m in _WORD.finditer(re.sub("[A-Z]", lambda m: m[0].lower(), text))]
+    out, at = [], 0
+    for a, b in zip(spans[::2], spans[1::2]):
+        out.append(text[at:places[a][0]])
+        at = places[b - 1][1]
+    return "".join([*out, text[at:]])

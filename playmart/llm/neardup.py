@@ -59,8 +59,8 @@ def signatures(text: np.ndarray, value: np.ndarray, count: np.ndarray, texts: in
     best, turn = np.full(texts * size, np.inf), 0
     while len(seed):
         turn += 1
-        draw = mix(seed + np.uint64(turn) * _STEP)
-        time = time - np.log1p(-(draw >> np.uint64(11)) * 2.0**-53) / height
+        draw = mix(seed + np.uint64(turn * int(_STEP) % (1 << 64)))
+        time = time - np.log1p((draw >> np.uint64(11)) * -2.0**-53) / height
         draw = mix(draw ^ _SECOND)
         inside = bottom + (draw & np.uint64(0xFFFFFFFF)) * 2.0**-32 * height < limit
         component = text * size + ((draw >> np.uint64(32)) % np.uint64(size)).astype(np.int64)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, decontaminate, language, neardup, personal, phrases, quality, suffixes, warc
+from playmart.llm import bpe, decontaminate, language, neardup, personal, phrases, quality, scoring, suffixes, warc
 from playmart.session import new_scratch_dir
 
 
@@ -87,3 +87,9 @@ def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the id of its class of near duplicates."""
     return neardup.duplicate_classes(table(spark, folder, "documents")).withColumnRenamed("doc", "doc_id")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a suffix tree learned from six sevenths of them."""
+    scored = scoring.score_documents(table(spark, folder, "documents"), remainder(7) != 2)
+    return scored.select(F.col("doc").alias("doc_id"), (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
