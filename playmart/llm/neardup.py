@@ -195,7 +195,8 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         more = root != np.arange(len(root))
         return pa.table({"src": pa.array(doc[more]), "dst": pa.array(doc[root[more]])})
 
-    own.join(placed, "doc").groupBy("task").applyInArrow(verify, "src bigint, dst bigint").write.parquet(f"{scratch}/links")
+    # The clusters grow with the corpus, so they are never broadcast.
+    own.join(placed.hint("merge"), "doc").groupBy("task").applyInArrow(verify, "src bigint, dst bigint").write.parquet(f"{scratch}/links")
     links = spark.read.parquet(f"{scratch}/links")
     classes = connected_components(copies.select(F.col("first").alias("id")).distinct(), links)
     named = copies.join(classes.select(F.col("id").alias("first"), "component"), "first").groupBy("doc").agg(F.min("component").alias("class_id"))

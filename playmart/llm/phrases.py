@@ -73,7 +73,7 @@ def remove_recurring(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     windows = repeats.repeated_windows(docs.select(keyed.alias("doc"), F.col(quoted(text)).cast("string").alias("body")), rule)
     own = windows.groupBy(F.col("doc").alias(doc)).agg(F.collect_list(F.struct("at", "n")).alias("__windows"))
     source = (docs.select(*[F.col(quoted(c)) for c in docs.columns if c.lower() not in new], keyed.alias(doc), F.col(quoted(text)).cast("string").alias(body))
-              .join(own, doc, "left").drop(doc))
+              .join(own.hint("merge"), doc, "left").drop(doc))
     source = source.select(*[c for c in source.columns if c not in (body, "__windows")], "__windows", body)
     kept = source.columns[:-2]
 

@@ -209,17 +209,12 @@ def repeated_windows(docs: DataFrame, rule: Rule, resolve: Resolve = by_sorting)
         return found(joined(repeated(unpacked(table["rows"], WINDOW), rule.spare_first, "run")[0]), -1)
 
     asked = first.where("bucket >= 0").groupBy("doc").agg(F.collect_list(F.struct("at", "n", "bucket")).alias("asked"))
-    (docs.select("doc", "body").join(asked, "doc").mapInArrow(send_windows, "bucket int, rows binary")
+    # What is asked grows with the corpus, so it is never broadcast.
+    (docs.select("doc", "body").join(asked.hint("merge"), "doc").mapInArrow(send_windows, "bucket int, rows binary")
      .groupBy("bucket").applyInArrow(compare_windows, FOUND).write.parquet(f"{scratch}/windows"))
     return first.where("bucket < 0").unionByName(spark.read.parquet(f"{scratch}/windows"))
 
 
-def with_spans(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """`docs` (with doc) and an array of (at, n) of their repeated windows, null if there are none."""
-    own = windows.groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("windows"))
-    return docs.join(own, "doc", "left")
-
-
 def covered(windows: pa.ListArray, first: np.ndarray, window: int) -> np.ndarray:
     """For every unit of the texts: does a repeated window cover it?"""
     offset = windows.offsets.to_numpy(False)
