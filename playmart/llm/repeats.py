@@ -171,6 +171,7 @@ def repeated_windows(docs: DataFrame, rule: Rule, resolve: Resolve = by_sorting)
 
     def combined(rows):
         again, one = repeated(rows, rule.spare_first, "seed", "run")
+        one = one[np.lexsort((one["at"], one["doc"]))]  # documents and places in order compress well
         yield from packed(one, (one["seed"] % np.uint64(buckets)).astype(np.int32))
         # What is known here passes through the groups with negative numbers.
         yield from packed(again, -1 - (again["doc"] % buckets).astype(np.int32))
