@@ -380,18 +380,21 @@ def artists_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_log_load(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
-    """Publish the star schema from the staged tables, then append the raw log batch."""
-    ns = namespace or new_scratch_dir(spark, "ns")
-    events, songs = _events(spark, folder), _songs(spark, folder)
+    """Append the raw log batch to a namespace; an empty one first gets the staged tables and their star.
+
+    What is published already stays, so a rerun appends nothing and a stopped run goes on.
+    """
     from playmart.sources import store
-    run_id = store.new_run_id()
-    locs = {}
-    for name, df in (("stage_events", events), ("stage_songs", songs)):
-        locs[name] = store.run_folder(ns, run_id, name)
-        df.write.mode("errorifexists").parquet(locs[name])
-    store.publish(spark, ns, run_id, locs)
-    pipeline.load_star(spark, spark.read.parquet(locs["stage_events"]),
-                       spark.read.parquet(locs["stage_songs"]), ns).collect()
+    ns = namespace or new_scratch_dir(spark, "ns")
+    if "stage_events" not in store.current_locations(spark, ns):
+        run_id, locs = store.new_run_id(), {}
+        for name, df in (("stage_events", _events(spark, folder)), ("stage_songs", _songs(spark, folder))):
+            locs[name] = store.run_folder(ns, run_id, name)
+            df.write.mode("errorifexists").parquet(locs[name])
+        store.publish(spark, ns, run_id, locs)
+    if "songplay" not in store.current_locations(spark, ns):
+        pipeline.load_star(spark, store.read_current(spark, ns, "stage_events"),
+                           store.read_current(spark, ns, "stage_songs"), ns).collect()
     return incremental.append_log_batch(spark, ns, _log_lines(spark, folder), _jsonpaths(spark, folder))
 
 

@@ -51,8 +51,8 @@ def user_level_history(stage_events: DataFrame) -> DataFrame:
     ev = stage_events.filter(F.col("se_userId").isNotNull() & F.col("se_ts").isNotNull()
                              & F.col("se_level").isNotNull()).select(
         "se_userId", "se_ts", "se_sessionId", "se_itemInSession", "se_level",
-        F.floor(F.col("se_ts") / F.lit(86_400_000)).alias("_day"))
-    runs = value_runs(ev, "se_userId", ["se_ts", "se_sessionId", "se_itemInSession"],
+        F.floor(F.col("se_ts") / F.lit(86_400_000)).alias("_day"), F.col("se_level").alias("_tie"))
+    runs = value_runs(ev, "se_userId", ["se_ts", "se_sessionId", "se_itemInSession", "_tie"],
                       "se_level", "_day")
     w = Window.partitionBy("se_userId").orderBy("version")
     nxt = F.lead("se_ts").over(w)

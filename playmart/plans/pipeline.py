@@ -34,6 +34,9 @@ def load_staging(spark: SparkSession, log_root: str, song_root: str, jsonpaths,
                      ("load_rejects", ev_rej.unionByName(song_rej))):
         locs[name] = store.run_folder(namespace, run_id, name)
         df.write.mode("errorifexists").parquet(locs[name])
+    # A later incremental load skips the files staged here.
+    locs["loaded_files"] = store.run_folder(namespace, run_id, "loaded_files")
+    ingest.read_whole_files(spark, log_root).select("file_path").distinct().write.parquet(locs["loaded_files"])
     store.publish(spark, namespace, run_id, locs)
     rej = spark.read.parquet(locs["load_rejects"]).groupBy("source").agg(
         F.count(F.lit(1)).alias("rejected_records"))
@@ -105,6 +108,7 @@ def load_star(spark: SparkSession, stage_events: DataFrame, stage_songs: DataFra
         problems += check_table(spark.read.parquet(locs[name]), spec)
     if problems:
         raise ValueError("star checks failed, nothing replaced: " + "; ".join(problems))
+    locs["user_state"] = []  # of the replaced users; the next incremental load derives it anew
     store.publish(spark, namespace, run_id, locs)
     rej = spark.read.parquet(locs["quarantine"]).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rejected_rows"))

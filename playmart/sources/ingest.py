@@ -61,16 +61,29 @@ def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     Lines end at '\\n'; a trailing '\\r' is dropped and the empty piece after a final
     line break is not a line.
     """
-    files = read_whole_files(spark, root)
-    pieces = files.select("file_path", "body",
-                          F.posexplode(F.split("body", "\n")).alias("pos", "line"))
-    n = F.size(F.split("body", "\n"))
-    last_empty = (F.col("pos") == n - 1) & (F.col("line") == "")
-    return (pieces.filter(~last_empty)
+    return file_lines(read_whole_files(spark, root))
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """The numbered lines of ``files`` (file_path, body); each text is split once, not per line."""
+    pieces = F.split("body", "\n")
+    whole = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    return (files.select("file_path", F.posexplode(whole).alias("pos", "line"))
             .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"),
                     F.regexp_replace("line", "\r$", "").alias("line")))
 
 
+def shortest_decimal(number: Column) -> Column:
+    """A number's text without exponent and without closing zeros, however large or small it is."""
+    part = lambda i: F.regexp_extract(number, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    digits, power = F.concat(part(2), F.regexp_replace(part(3), "0+$", "")), part(4).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0"),
+                     F.when(F.length(digits) > power + 1, F.concat(F.lit("."), F.substring(digits, power + 2, F.length(digits)))).otherwise(""))
+    plain = F.regexp_replace(F.regexp_replace(number, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.when(power.isNull(), plain).otherwise(F.concat(part(1), F.when(power < 0, small).otherwise(large)))
+
+
 # --- typing ----------------------------------------------------------------------------
 
 def _json_paths(paths) -> list[str]:
@@ -109,9 +122,8 @@ def _typed(s: Column, j: Column | None, dtype: T.DataType) -> tuple[Column, Colu
     """
     if _is_text(dtype):
         complex_value = j.startswith("{") | j.startswith("[")
-        plain = F.regexp_replace(s.try_cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
         value = (F.when(complex_value, F.lit(None).cast("string"))
-                 .when(~j.startswith('"') & s.contains("E"), F.coalesce(plain, s))
+                 .when(j.rlike("^-?[0-9]"), shortest_decimal(s))
                  .otherwise(s))
         return value, F.coalesce(complex_value, F.lit(False))
     pattern = INT_TEXT if isinstance(dtype, (T.IntegerType, T.LongType)) else NUMBER_TEXT

@@ -10,6 +10,7 @@ batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +58,9 @@ def read_batches(spark: SparkSession, out: str, name: str, schema) -> DataFrame:
     """All micro-batch outputs of sink ``name`` with their ``batch`` number."""
     try:
         return spark.read.schema(schema).parquet(f"{out.rstrip('/')}/{name}")
-    except Exception:  # no batch written yet
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
