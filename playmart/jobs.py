@@ -16,7 +16,7 @@ from playmart.session import new_scratch_dir
 from playmart.sources import ingest
 from playmart.sources.tables import read_parquet_table
 
-DEFAULT_LOAD_TIME = _dt.datetime(2026, 1, 25, 0, 0, 0)
+DEFAULT_LOAD_TIME = _dt.datetime(2026, 2, 1)
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +72,18 @@ def songplay_fact_load_time(spark: SparkSession, folder: str,
     return star.build_plays(_events(spark, folder), _songs(spark, folder), load_time=load_time)[0]
 
 
+def time_dim_load_time(spark: SparkSession, folder: str, load_time: _dt.datetime = DEFAULT_LOAD_TIME,
+                       namespace: str | None = None) -> DataFrame:
+    """Store the time table of a run with one load time, and return its row with the run's plays."""
+    from playmart.sources import store
+    ns, run_id = namespace or new_scratch_dir(spark, "ns"), store.new_run_id()
+    location = store.run_folder(ns, run_id, "time_table")
+    star.build_load_time(spark, load_time).write.mode("errorifexists").parquet(location)
+    store.publish(spark, ns, run_id, {"time_table": location})
+    plays = star.build_plays(_events(spark, folder), _songs(spark, folder), load_time=load_time, with_ids=False)[0]
+    return store.read_current(spark, ns, "time_table").withColumn("plays", F.lit(plays.count()).cast("bigint"))
+
+
 def users_all_rows(spark: SparkSession, folder: str) -> DataFrame:
     return star.build_users(_events(spark, folder), unique=False)[0]
 

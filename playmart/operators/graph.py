@@ -26,7 +26,7 @@ def co_membership_pagerank(incidence: DataFrame, damping: float = 0.85, tol: flo
     membership rows, and no group ever expands into all of its pairs.
 
     r(a) = (1-d)/N + d * (inflow(a) + D/N), with D the rank of vertices without edges.
-    Iterates until the total absolute change is below ``tol``. Returns ``id``, ``rank``.
+    Iterates until the total absolute change is below ``tol``, and raises if it never is. Returns ``id``, ``rank``.
     """
     spark = incidence.sparkSession
     ensure_checkpoint_dir(spark)
@@ -56,6 +56,8 @@ def co_membership_pagerank(incidence: DataFrame, damping: float = 0.85, tol: flo
         state = new.drop("_old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} iterations")
     return state.select("id", "rank")
 
 

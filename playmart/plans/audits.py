@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.constraints import null_counts
@@ -54,6 +54,11 @@ def duplicate_keys(stage_events: DataFrame, stage_songs: DataFrame) -> DataFrame
             .unionByName(_repeated(stage_songs, "ss_artist_id", "artists")))
 
 
+def _millis_text(time: Column) -> Column:
+    """Text of a zone-less time with exactly three digits of its second's fraction."""
+    return F.rpad(F.when(F.length(time) == 19, F.concat(time, F.lit("."))).otherwise(time), 23, "0")
+
+
 def fact_dimension_integrity(plays: DataFrame, users: DataFrame, songs: DataFrame,
                              artists: DataFrame, time_table: DataFrame) -> DataFrame:
     """Fact key values without a dimension row, with the number of fact rows carrying them.
@@ -66,7 +71,7 @@ def fact_dimension_integrity(plays: DataFrame, users: DataFrame, songs: DataFram
         ("p_song_id", songs, "s_song_id", F.col("p_song_id")),
         ("p_artist_id", artists, "a_artist_id", F.col("p_artist_id")),
         ("p_start_time", time_table, "t_start_time",
-         F.date_format("p_start_time", "yyyy-MM-dd HH:mm:ss.SSS")),
+         _millis_text(F.col("p_start_time").cast("string"))),
     ]
     parts = []
     for col, dim, dim_key, text in checks:

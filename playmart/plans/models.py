@@ -55,7 +55,7 @@ def _assign(df: DataFrame, zcols: list[str], centers: list[list[float]]) -> Data
     return df.withColumn("segment", seg)
 
 
-def listener_segments(stage_events: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def listener_segments(stage_events: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
     """Five behaviour segments by k-means on standardized usage features.
 
     Spark ML's k-means gives the start; Lloyd rounds then continue until no user changes
@@ -77,6 +77,8 @@ def listener_segments(stage_events: DataFrame, k: int = 5, seed: int = 7, max_ro
         assigned = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"listeners still change segment after {max_rounds} rounds")
     return assigned.select("user_id", "plays", "listen_hours", "sessions", "paid_share", "segment")
 
 

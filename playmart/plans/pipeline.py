@@ -96,7 +96,8 @@ def load_star(spark: SparkSession, stage_events: DataFrame, stage_songs: DataFra
     tables["songplay"].write.mode("errorifexists").parquet(plays_loc)
     locs["songplay"] = plays_loc
     written_plays = spark.read.parquet(plays_loc)
-    tables["time_table"] = star.build_time(written_plays)
+    tables["time_table"] = (star.build_time(written_plays) if load_time is None
+                            else star.build_load_time(spark, load_time))
     for name in ("users", "songs", "artists", "time_table"):
         spec = schemas.STAR[name]
         locs[name] = store.run_folder(namespace, run_id, name)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
@@ -141,3 +141,9 @@ def build_time(plays: DataFrame) -> DataFrame:
     t = plays.select(F.col("p_start_time").alias("t_start_time")).filter(
         F.col("t_start_time").isNotNull()).distinct()
     return t.select("t_start_time", *calendar_parts("t_start_time", prefix="t_"))
+
+
+def build_load_time(spark: SparkSession, load_time: _dt.datetime) -> DataFrame:
+    """The time table of a run whose plays all carry ``load_time``: one row, with or without plays."""
+    t = spark.range(1).select(F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("t_start_time"))
+    return t.select("t_start_time", *calendar_parts("t_start_time", prefix="t_"))

@@ -68,7 +68,7 @@ SELECT (row_number() OVER (ORDER BY e.se_ts ASC NULLS LAST, e.se_userId ASC NULL
           e.se_sessionId ASC NULLS LAST, e.se_itemInSession ASC NULLS LAST,
           c.ss_song_id ASC NULLS LAST, c.ss_artist_id ASC NULLS LAST, e.se_level ASC NULLS LAST,
           e.se_location ASC NULLS LAST, e.se_userAgent ASC NULLS LAST))::BIGINT AS p_songplay_id,
-       TIMESTAMP '2026-01-25 00:00:00' AS p_start_time, e.se_userId AS p_user_id,
+       TIMESTAMP '2026-02-01 00:00:00' AS p_start_time, e.se_userId AS p_user_id,
        e.se_level AS p_level, c.ss_song_id AS p_song_id, c.ss_artist_id AS p_artist_id,
        e.se_sessionId AS p_session_id, e.se_location AS p_location,
        e.se_userAgent AS p_user_agent

@@ -184,40 +184,37 @@ def sessions_stream(spark: SparkSession, root: str, jsonpaths, out: str, checkpo
 def user_state_stream(spark: SparkSession, root: str, jsonpaths, initial_events: DataFrame,
                       out: str, checkpoint: str) -> DataFrame:
     """Users dimension kept current: per user, the attributes of the latest event so far."""
-    ev = _accepted(parsed_log_stream(spark, root, jsonpaths)).filter(F.col("se_userId").isNotNull())
-    order = F.struct(F.col("se_ts").isNotNull(), "se_ts", F.col("se_sessionId").isNotNull(), "se_sessionId",
-                     F.col("se_itemInSession").isNotNull(), "se_itemInSession")
-    agg = ev.groupBy("se_userId").agg(F.max_by(
-        F.struct("se_firstName", "se_lastName", "se_gender", "se_level", "se_ts", "se_sessionId",
-                 "se_itemInSession"), order).alias("r"))
-    flat = agg.select(F.col("se_userId").alias("u_user_id"), F.col("r.se_firstName").alias("u_first_name"),
-                      F.col("r.se_lastName").alias("u_last_name"), F.col("r.se_gender").alias("u_gender"),
-                      F.col("r.se_level").alias("u_level"), F.col("r.se_ts").alias("_ts"),
-                      F.col("r.se_sessionId").alias("_sess"), F.col("r.se_itemInSession").alias("_item"))
-    _run(flat.writeStream.outputMode("update").foreachBatch(_batch_writer(out, "users")), checkpoint)
+    def write(df: DataFrame, batch_id: int) -> None:
+        upserts.user_state(df).write.mode("overwrite").parquet(f"{out.rstrip('/')}/users/batch={batch_id}")
+    _run(_accepted(parsed_log_stream(spark, root, jsonpaths)).writeStream.foreachBatch(write), checkpoint)
     schema = ("u_user_id int, u_first_name string, u_last_name string, u_gender string, u_level string,"
               " _ts long, _sess int, _item int, batch long")
-    streamed = latest_per_key(read_batches(spark, out, "users", schema), ["u_user_id"])
+    streamed = read_batches(spark, out, "users", schema)
     initial = upserts.user_state(initial_events)
     both = initial.select(*upserts.USER_STATE_COLUMNS).unionByName(streamed.select(*upserts.USER_STATE_COLUMNS))
     return keep_first(both, ["u_user_id"], star.latest_event_order()).drop("_ts", "_sess", "_item")
 
 
-BATCH_ID_SPAN = 1 << 32
-
+def fact_append_stream(spark: SparkSession, root: str, jsonpaths, stage_songs: DataFrame, first_id: int, out: str,
+                       checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append plays for arriving records; ids go on from ``first_id``.
 
-def fact_append_stream(spark: SparkSession, root: str, jsonpaths, stage_songs: DataFrame,
-                       first_id: int, out: str, checkpoint: str) -> DataFrame:
-    """Append plays for arriving records; ids are ``first_id`` + batch * 2^32 + position."""
-    parsed = parsed_log_stream(spark, root, jsonpaths)
+    A micro-batch numbers its plays from the largest id of the batches before it, so a replayed
+    batch gives the same range again.
+    """
+    parsed = parsed_log_stream(spark, root, jsonpaths, max_files_per_trigger)
     cols = schemas.STAGE_EVENTS.columns
 
+    def stored(session: SparkSession) -> DataFrame:
+        return read_batches(session, out, "songplay", _with(schemas.SONGPLAY.schema, ("batch", T.LongType())))
+
     def write(df: DataFrame, batch_id: int) -> None:
         events = df.filter(F.col("status") == "ok").select(*cols)
-        plays, rejects = star.build_plays(events, stage_songs, seed=first_id + batch_id * BATCH_ID_SPAN)
+        largest = stored(df.sparkSession).filter(F.col("batch") < batch_id).agg(F.max("p_songplay_id")).first()[0]
+        plays, rejects = star.build_plays(events, stage_songs, seed=first_id if largest is None else largest + 1)
         plays.write.mode("overwrite").parquet(f"{out.rstrip('/')}/songplay/batch={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{out.rstrip('/')}/quarantine/batch={batch_id}")
     _run(parsed.writeStream.foreachBatch(write), checkpoint)
-    return read_batches(spark, out, "songplay", _with(schemas.SONGPLAY.schema, ("batch", T.LongType()))).drop("batch")
+    return stored(spark).drop("batch")
 
 
