@@ -41,7 +41,8 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -
     text = np.repeat(np.arange(len(n)), many)
     begin = first[text] + np.arange(len(text)) - np.repeat(np.cumsum(many) - many, many)
     value = runs.of(begin, np.minimum(begin + size, first[text + 1]))
-    order = np.lexsort((value, text))
+    order = np.argsort(value)
+    order = order[np.argsort(text[order].astype(np.min_scalar_type(len(n))), kind="stable")]
     text, value = text[order], value[order]
     head = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (value[1:] != value[:-1]))[:len(text)])
     return text[head], value[head], np.diff(np.append(head, len(text)))
@@ -56,16 +57,21 @@ def signatures(text: np.ndarray, value: np.ndarray, count: np.ndarray, texts: in
     height = np.maximum(bottom, 1.0)
     text, limit = text[own], count[own]
     seed, time = mix(value[own] + level.astype(np.uint64) * _SECOND), np.zeros(len(own))
-    best, turn = np.full(texts * size, np.inf), 0
+    best, drawn = np.full(texts * size, np.inf), 0
     while len(seed):
-        turn += 1
-        draw = mix(seed + np.uint64(turn * int(_STEP) % (1 << 64)))
-        time = time - np.log1p((draw >> np.uint64(11)) * -2.0**-53) / height
+        # Few processes outlast their first points; those take many points at once. The steps depend
+        # on nothing but the number of points drawn, so a process is the same in every document.
+        points = np.arange(drawn + 1, drawn + 1 + (1 if drawn < 4 else 16), dtype=np.uint64)
+        drawn += len(points)
+        draw = mix(seed[:, None] + points * _STEP)
+        times = time[:, None] + np.cumsum(np.log1p((draw >> np.uint64(11)) * -2.0**-53) / -height[:, None], axis=1)
         draw = mix(draw ^ _SECOND)
-        inside = bottom + (draw & np.uint64(0xFFFFFFFF)) * 2.0**-32 * height < limit
-        component = text * size + ((draw >> np.uint64(32)) % np.uint64(size)).astype(np.int64)
-        np.minimum.at(best, component[inside], time[inside])
-        going = time < best.reshape(texts, size).max(axis=1)[text]
+        inside = bottom[:, None] + (draw & np.uint64(0xFFFFFFFF)) * 2.0**-32 * height[:, None] < limit[:, None]
+        component = text[:, None] * size + ((draw >> np.uint64(32)) % np.uint64(size)).astype(np.int64)
+        np.minimum.at(best, component[inside], times[inside])
+        time = times[:, -1]
+        some, own = np.unique(text, return_inverse=True) if drawn > 4 else (slice(None), text)
+        going = np.flatnonzero(time < best.reshape(texts, size)[some].max(axis=1)[own])
         seed, time, text, limit, bottom, height = (x[going] for x in (seed, time, text, limit, bottom, height))
     return best.reshape(texts, size)
 
