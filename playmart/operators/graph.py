@@ -73,14 +73,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     scratch = new_scratch_dir(spark, "components")
     links = (edges.filter(F.col("src") != F.col("dst"))
              .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
-    before, turn = None, 0
+    turn = 0
     while True:
         links.write.parquet(f"{scratch}/{turn}")
         links = spark.read.parquet(f"{scratch}/{turn}")
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now[0] == 0 or now == before:
+        # In a set of stars a vertex has one smaller neighbour, or larger ones only.
+        ends = links.select(F.explode(F.array(F.struct(F.col("u").alias("id"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")),
+                                              F.struct(F.col("v").alias("id"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))).alias("e"))
+        seen = ends.groupBy("e.id").agg(F.sum("e.smaller").alias("smaller"), F.max("e.larger").alias("larger"))
+        if seen.filter("smaller > 1 or (smaller = 1 and larger = 1)").isEmpty():
             break
-        before, turn = now, turn + 1
+        turn += 1
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

@@ -156,3 +156,10 @@ def test_dense_ids_survive_repartitioning(spark, sf001):
 def test_colisten_rank_sums_to_one(spark, sf001):
     total = colisten.artist_colisten_rank(jobs._plays(spark, sf001)).agg(F.sum("rank")).first()[0]
     assert abs(total - 1.0) < 1e-9
+
+
+def test_components_of_a_path_a_loop_and_single_vertices(spark):
+    from playmart.operators.graph import connected_components
+    edges = [(i, i + 1) for i in range(20)] + [(25, 25), (30, 31), (31, 32), (32, 30), (30, 31)]
+    got = connected_components(spark.range(33), spark.createDataFrame(edges, "src long, dst long"))
+    assert {r.id: r.component for r in got.collect()} == {i: 0 if i <= 20 else min(i, 30) for i in range(33)}
