@@ -119,6 +119,23 @@ def linked(texts: np.ndarray, offsets: np.ndarray, cluster: np.ndarray, similari
     return root
 
 
+def stars(pairs: np.ndarray) -> np.ndarray:
+    """Links with the same components as `pairs`: each document to the smallest of its component."""
+    ids, ends = np.unique(pairs, return_inverse=True)
+    ends, least = ends.reshape(-1, 2), np.arange(len(ids))
+    while True:
+        low, lower = least[ends], least.copy()
+        smallest = np.repeat(low.min(axis=1), 2)
+        np.minimum.at(lower, low.ravel(), smallest)
+        np.minimum.at(lower, ends.ravel(), smallest)
+        lower = lower[lower]
+        if np.array_equal(lower, least):
+            break
+        least = lower
+    more = least != np.arange(len(ids))
+    return np.stack([ids[more], ids[least[more]]], 1)
+
+
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per key: `doc` and `class_id`, the smallest key of its class.
 
@@ -160,8 +177,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         rows = rows[np.lexsort((rows["doc"], rows["key"]))]
         head = np.append(True, rows["key"][1:] != rows["key"][:-1])[:len(rows)]
         leader = rows["doc"][np.flatnonzero(head)[np.cumsum(head) - 1]]
-        pairs = np.unique(np.stack([rows["doc"], leader], 1)[rows["doc"] != leader], axis=0)
-        return pairs, rows[head]
+        return stars(np.stack([rows["doc"], leader], 1)[rows["doc"] != leader]), rows[head]
 
     def send(batches):
         for batch in batches:
@@ -170,18 +186,19 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
             rows["key"] = bands.flatten().to_numpy(False).view(np.uint64)
             rows["doc"] = np.repeat(batch.column(0).to_numpy(False), BANDS)
             pairs, rest = star(rows)
+            # A link that is known already travels as a key that its two documents share.
+            known = np.zeros(2 * len(pairs), BAND)
+            known["doc"] = pairs.ravel()
+            known["key"] = np.repeat(mix(mix(pairs[:, 0].astype(np.uint64)) + pairs[:, 1].astype(np.uint64)), 2)
+            rest = np.concatenate([rest, known])
             yield from packed(rest, (rest["key"] % np.uint64(buckets)).astype(np.int32))
-            known = np.zeros(len(pairs), BAND)
-            known["key"], known["doc"] = pairs[:, 1].view(np.uint64), pairs[:, 0]
-            yield from packed(known, -1 - (known["doc"] % buckets).astype(np.int32))
 
     def meet(table):
-        rows = unpacked(table["rows"], BAND)
-        pairs = star(rows)[0] if table["bucket"][0].as_py() >= 0 else np.stack([rows["doc"], rows["key"].view(np.int64)], 1)
+        pairs = star(unpacked(table["rows"], BAND))[0]
         return pa.table({"src": pa.array(pairs[:, 0]), "dst": pa.array(pairs[:, 1])})
 
     (alone.select("doc", "bands").mapInArrow(send, "bucket int, rows binary").groupBy("bucket")
-     .applyInArrow(meet, "src bigint, dst bigint").distinct().write.parquet(f"{scratch}/candidates"))
+     .applyInArrow(meet, "src bigint, dst bigint").write.parquet(f"{scratch}/candidates"))
     pairs = spark.read.parquet(f"{scratch}/candidates")
     ends = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     connected_components(ends, pairs).write.parquet(f"{scratch}/clusters")
@@ -199,7 +216,8 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         doc = table["doc"].to_numpy()
         root = linked(*text_buffer(table["body"]), table["component"].to_numpy(), similarity)
         more = root != np.arange(len(root))
-        return pa.table({"src": pa.array(doc[more]), "dst": pa.array(doc[root[more]])})
+        pairs = stars(np.stack([doc[more], doc[root[more]]], 1))
+        return pa.table({"src": pa.array(pairs[:, 0]), "dst": pa.array(pairs[:, 1])})
 
     # The clusters grow with the corpus, so they are never broadcast.
     own.join(placed.hint("merge"), "doc").groupBy("task").applyInArrow(verify, "src bigint, dst bigint").write.parquet(f"{scratch}/links")

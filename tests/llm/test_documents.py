@@ -232,3 +232,9 @@ def test_quality_counts_and_bound(spark, docs, texts, empty):
     kept = {r.doc_id: r.kept for r in quality.judge(corpus, labels).collect()}
     assert not any(kept[i] for i in range(0, 3000, 10)) and sum(kept.values()) > 0.95 * 2700
     assert quality.judge(empty.withColumn("lang", F.lit("aa")), labels).count() == 0
+
+
+def test_links_become_stars():
+    pairs = np.array([[7, 3], [3, 9], [9, 2], [5, 5], [11, 10], [10, 11]])
+    assert neardup.stars(pairs).tolist() == [[3, 2], [7, 2], [9, 2], [11, 10]]
+    assert neardup.stars(pairs[:0]).tolist() == []
