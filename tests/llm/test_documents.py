@@ -121,15 +121,35 @@ def test_scoring_base_and_normalisation(spark, docs, texts, empty):
         assert (r.trained, r.n_tokens, r.n_known, r.train_tokens) == (trained(k), len(ws), sum(seen[w] > 0 for w in ws), n)
         assert math.isclose(r.base_score, sum(math.log10((seen[w] + 1) / (n + v + 1)) for w in ws), rel_tol=1e-9)
         assert r.score < 0
-    # One-word texts less their end: with unseen words, the probabilities of all symbols sum to one.
-    once = spark.createDataFrame([(i, w) for i, w in enumerate(["aa", "aa", "ab", "b"])], "doc_id bigint, text string")
-    probe = once.unionByName(spark.createDataFrame([(9, "zz"), (10, "")], once.schema))
-    score = {r.doc: r.score for r in scoring.score_documents(probe, probe.doc_id < 9).collect()}
-    total = sum(10 ** (score[k] - score[10]) for k in (0, 2, 3, 9)) + 10 ** score[10]
-    assert math.isclose(total, 1, abs_tol=1e-6)
+    # After any bytes, the probabilities of all next bytes sum to one.
+    once = spark.createDataFrame([("aa", 20), ("ab", 10), ("b", 9)], "word string, n bigint")
+    tree = scoring.learn(once, 20 * 3 + 10 * 3 + 9 * 2, 39)
+    for start in (b" ", b" a", b" aa", b" z"):
+        rows = np.array([[*start, x] for x in range(256)], np.uint8)
+        after = tree.scores(rows.ravel(), np.arange(256) * rows.shape[1])
+        before = tree.scores(np.frombuffer(start, np.uint8), np.array([0]))[0]
+        assert math.isclose((10 ** (after - before)).sum(), 1, abs_tol=1e-6)
     assert scoring.score_documents(empty, empty.doc_id > 0).count() == 0
 
 
+def test_new_words_score_by_their_bytes(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("ta ri mo ne ku la".split(), k=4))
+    learned = [(i, " ".join(word() for _ in range(50))) for i in range(100)]
+    seen = {w for _, t in learned for w in t.split()}
+    fresh = [w for w in (word() for _ in range(500)) if w not in seen][:20]
+    junk = ["".join(rng.choices("qxzjvwkg0123456789", k=8)) for _ in fresh]
+    probes = [(200, " ".join(fresh)), (201, " ".join(junk)), (202, learned[0][1]), (203, "q7" * 5000), (204, fresh[0]), (205, ""), (206, f"{learned[0][1]} {fresh[0]}")]
+    docs = spark.createDataFrame(learned + probes, "doc_id bigint, text string")
+    got = {r.doc: r for r in scoring.score_documents(docs, docs.doc_id < 200).collect()}
+    per_word = lambda k: got[k].score / got[k].n_tokens
+    assert per_word(202) > per_word(200) > per_word(201) + 3 and got[200].n_known == 1
+    assert -math.inf < got[203].score < -5000
+    # Held-out and learned texts score known words alike, and a new word adds its own part.
+    assert math.isclose(got[202].score, got[0].score, rel_tol=1e-9)
+    assert math.isclose(got[206].score - got[202].score, got[204].score - got[205].score, rel_tol=1e-9)
+
+
 def test_codec_equals_the_library(docs, texts, empty):
     from tokenizers import Tokenizer
 
