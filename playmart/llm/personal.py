@@ -32,7 +32,7 @@ _PROPOSALS = {
     "email": re.compile(r"[^\s@]{1,64}(?:@| ?[(\[]at[)\]] ?)[^\s@]{1,200}"),
     "ip": re.compile(r"(?<![0-9])[0-9]{1,4}(?:\.[0-9]{1,4}){2,}"),
     "phone": re.compile(r"[+(]?(?<![0-9])[0-9][0-9 ().-]{6,20}[0-9]"),
-    "secret": re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{16,200}"),
+    "secret": re.compile(r"[A-Za-z0-9+/_=-]{16,}"),
 }
 _ANNOUNCED = re.compile(r"(?:token|secret|passw\w*|api[ _-]?key|auth\w*|credential\w*)\W{1,6}$", re.I)
 #: Documents whose candidates the trees are fitted on, and the characters read of each.
@@ -81,9 +81,11 @@ def ordered(spans: list[Span]) -> list[Span]:
 
 
 def candidates(text: str) -> list[Span]:
-    """Possible spans of every kind; they may overlap. Only e-mail addresses can lack a digit."""
+    """Possible spans of every kind; they may overlap. Only e-mail addresses can lack a digit.
+    A secret is a whole run of its characters, however long and wherever its digits stand."""
     has_digit, has_at = _DIGIT.search(text), any(a in text for a in ("@", "(at)", "[at]"))
-    return [(*m.span(), kind) for kind, pattern in _PROPOSALS.items() if (has_at if kind == "email" else has_digit) for m in pattern.finditer(text)]
+    return [(*m.span(), kind) for kind, pattern in _PROPOSALS.items() if (has_at if kind == "email" else has_digit) for m in pattern.finditer(text)
+            if kind != "secret" or _DIGIT.search(text, *m.span())]
 
 
 def features(text: str, span: Span) -> list[float]:

@@ -224,6 +224,12 @@ def test_personal_data(spark, docs, empty):
     assert personal.find(empty, None).count() == 0
 
 
+def test_secrets_are_proposed_whole():
+    for token in ("aB3/" * 86, "q" * 60 + "7" + "z" * 300, "x" * 16 + "1"):
+        text = f'token = "{token}" {"y" * 50}'
+        assert [text[a:b] for a, b, k in personal.candidates(text) if k == "secret"] == [token]
+
+
 def test_trees_learn_a_rule():
     x = np.random.default_rng(0).normal(size=(2000, 4))
     y = ((x[:, 0] > 0) & (x[:, 2] < 0.5)).astype(float)
