@@ -230,6 +230,22 @@ def test_secrets_are_proposed_whole():
         assert [text[a:b] for a, b, k in personal.candidates(text) if k == "secret"] == [token]
 
 
+def test_personal_data_in_forms_without_their_sign(spark):
+    rng = random.Random(4)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    token = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    known = [lambda: f"+1 ({digits(3)}) 555-{digits(4)}", lambda: f"{prose(rng, 1)[:2]}x.{digits(2)}@mail.example.com", lambda: f'token = "{token()}"',
+             lambda: digits(22), lambda: f"20{digits(2)}-10-{digits(2)} 1{digits(1)}:30", lambda: "_".join(rng.choices("some long names of a part".split(), k=8)) + digits(1)]
+    other = [lambda: f"({digits(3)}) 555-{digits(4)}", lambda: "jo.doe (at) example.com", token]
+    rows = [(i, f"{prose(rng, 9)} {known[i % 6]()} {prose(rng, 9)}") for i in range(600)]
+    rows += [(600 + i, f"{prose(rng, 9)} {other[i % 3]()} {prose(rng, 9)}") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kinds = {r.doc_id: [s.kind for s in r.private_spans] for r in personal.find(docs, personal.fit(docs)).collect()}
+    want = [["phone"], ["email"], ["secret"], [], [], []]
+    assert all(kinds[i] == want[i % 6] for i in range(600))
+    assert sum(kinds[600 + i] == want[i % 3] for i in range(90)) >= 87
+
+
 def test_trees_learn_a_rule():
     x = np.random.default_rng(0).normal(size=(2000, 4))
     y = ((x[:, 0] > 0) & (x[:, 2] < 0.5)).astype(float)
