@@ -68,3 +68,24 @@ def value_runs(events: DataFrame, key: str, order: Sequence[str], value: str,
     wv = Window.partitionBy(key).orderBy(*order)
     return starts.withColumn("version", F.row_number().over(wv).cast("int")).select(
         key, "version", value, *order)
+
+
+def previous_position(rows: DataFrame, keys: Sequence[str], position: str, marked: Column,
+                      span: int = 1000) -> DataFrame:
+    """For each distinct ``position`` (an integer) of ``keys``, the greatest marked position below it.
+
+    Returns keys, ``position`` and ``previous``, without positions that have none. Positions are
+    compared inside stretches of ``span`` first; then each stretch takes the last marked position of
+    the stretches before it, so a very long group is several small windows, not one.
+    """
+    at = (rows.filter(F.col(position).isNotNull()).groupBy(*keys, position)
+          .agg(F.max(marked).alias("_marked"))
+          .withColumn("_stretch", F.floor(F.col(position) / span))
+          .withColumn("_at", F.when(F.col("_marked"), F.col(position))))
+    inside = Window.partitionBy(*keys, "_stretch").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = at.groupBy(*keys, "_stretch").agg(F.max("_at").alias("_last")).select(
+        *keys, "_stretch", F.max("_last").over(across).alias("_carried"))
+    return (at.withColumn("previous", F.max("_at").over(inside)).join(carried, [*keys, "_stretch"])
+            .select(*keys, position, F.coalesce("previous", "_carried").alias("previous"))
+            .filter(F.col("previous").isNotNull()))

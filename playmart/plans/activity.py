@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import calendar_parts, from_epoch_millis, iso_week_start, utc_date
 from playmart.functions.text import platform, state_codes
-from playmart.operators.sessions import gap_sessions, value_runs
+from playmart.operators.sessions import gap_sessions, previous_position, value_runs
 
 NEXT_SONG = "NextSong"
 
@@ -219,20 +219,24 @@ FEEDBACK_PAGES = ["Thumbs Up", "Thumbs Down", "Add to Playlist"]
 
 
 def song_feedback(stage_events: DataFrame) -> DataFrame:
-    """Thumbs and playlist actions credited to the latest earlier play of the same session."""
+    """Thumbs and playlist actions credited to the latest earlier play of the same session.
+
+    Of several plays at that position, those that had started by the time of the action come first,
+    then the latest start, then the greatest artist and title.
+    """
+    session = ["se_userId", "se_sessionId"]
     ev = distinct_rows(stage_events.filter(F.col("se_userId").isNotNull()
                                            & F.col("se_page").isin(NEXT_SONG, *FEEDBACK_PAGES)))
-    ev = ev.select("se_userId", "se_sessionId", "se_itemInSession", "se_page", "se_artist", "se_song")
-    is_action = F.col("se_page") != NEXT_SONG
-    play = F.when(~is_action, F.struct(F.lit(1).alias("_p"), "se_artist", "se_song"))
-    w = (Window.partitionBy("se_userId", "se_sessionId")
-         .orderBy("se_itemInSession", is_action.desc(), "se_artist", "se_song")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    credited = ev.withColumn("_play", F.last(play, ignorenulls=True).over(w)).filter(
-        is_action & F.col("_play").isNotNull())
-    credited = credited.filter(F.col("_play").isNotNull())
-    return credited.groupBy(F.col("_play.se_artist").alias("se_artist"),
-                            F.col("_play.se_song").alias("se_song")).agg(
-        F.count_if(F.col("se_page") == "Thumbs Up").alias("thumbs_up"),
-        F.count_if(F.col("se_page") == "Thumbs Down").alias("thumbs_down"),
-        F.count_if(F.col("se_page") == "Add to Playlist").alias("playlist_adds"))
+    count = lambda page, name: F.count_if(F.col("se_page") == page).alias(name)
+    actions = ev.filter(~_is_play()).groupBy(*session, "se_itemInSession", "se_ts").agg(
+        count("Thumbs Up", "thumbs_up"), count("Thumbs Down", "thumbs_down"), count("Add to Playlist", "playlist_adds"))
+    plays = ev.filter(_is_play()).select(
+        *session, F.col("se_itemInSession").alias("previous"), F.col("se_ts").alias("_start"), "se_artist", "se_song")
+    credited = (actions.join(previous_position(ev, session, "se_itemInSession", _is_play()), [*session, "se_itemInSession"])
+                .join(plays, [*session, "previous"]))
+    started = F.coalesce(F.col("_start") <= F.col("se_ts"), F.lit(False))
+    best = credited.groupBy(*session, "se_itemInSession", "se_ts").agg(
+        F.max(F.struct(started, "_start", "se_artist", "se_song")).alias("play"),
+        *[F.first(c).alias(c) for c in ("thumbs_up", "thumbs_down", "playlist_adds")])
+    return best.groupBy(F.col("play.se_artist").alias("se_artist"), F.col("play.se_song").alias("se_song")).agg(
+        *[F.sum(c).alias(c) for c in ("thumbs_up", "thumbs_down", "playlist_adds")])

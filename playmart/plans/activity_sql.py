@@ -160,18 +160,14 @@ GROUP BY 1, 2, 3"""
 
 SONG_FEEDBACK_SQL = f"""
 WITH ev AS (SELECT * FROM {_DISTINCT_EVENTS} WHERE se_userId IS NOT NULL),
-acts AS (SELECT * FROM ev WHERE se_page IN ('Thumbs Up', 'Thumbs Down', 'Add to Playlist')),
-plays AS (SELECT * FROM ev WHERE se_page = 'NextSong'),
-cred AS (SELECT a.se_page, (SELECT p.se_artist FROM plays p WHERE p.se_userId = a.se_userId
-            AND p.se_sessionId = a.se_sessionId AND p.se_itemInSession < a.se_itemInSession
-            ORDER BY p.se_itemInSession DESC, p.se_artist DESC, p.se_song DESC LIMIT 1) AS se_artist,
-                (SELECT p.se_song FROM plays p WHERE p.se_userId = a.se_userId
-            AND p.se_sessionId = a.se_sessionId AND p.se_itemInSession < a.se_itemInSession
-            ORDER BY p.se_itemInSession DESC, p.se_artist DESC, p.se_song DESC LIMIT 1) AS se_song,
-                EXISTS (SELECT 1 FROM plays p WHERE p.se_userId = a.se_userId
-            AND p.se_sessionId = a.se_sessionId AND p.se_itemInSession < a.se_itemInSession) AS has_play
-         FROM acts a)
+acts AS (SELECT *, row_number() OVER () AS act FROM ev WHERE se_page IN ('Thumbs Up', 'Thumbs Down', 'Add to Playlist')),
+ranked AS (SELECT a.se_page, p.se_artist, p.se_song,
+                  row_number() OVER (PARTITION BY a.act ORDER BY p.se_itemInSession DESC,
+                      coalesce(p.se_ts <= a.se_ts, FALSE) DESC, p.se_ts DESC NULLS LAST,
+                      p.se_artist DESC NULLS LAST, p.se_song DESC NULLS LAST) AS place
+           FROM acts a JOIN ev p ON p.se_page = 'NextSong' AND p.se_userId = a.se_userId
+                AND p.se_sessionId = a.se_sessionId AND p.se_itemInSession < a.se_itemInSession)
 SELECT se_artist, se_song, count(*) FILTER (WHERE se_page = 'Thumbs Up')::BIGINT AS thumbs_up,
        count(*) FILTER (WHERE se_page = 'Thumbs Down')::BIGINT AS thumbs_down,
        count(*) FILTER (WHERE se_page = 'Add to Playlist')::BIGINT AS playlist_adds
-FROM cred WHERE has_play GROUP BY 1, 2"""
+FROM ranked WHERE place = 1 GROUP BY 1, 2"""

@@ -19,7 +19,7 @@ import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,10 +58,22 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per line of every file under ``root``: ``file_path``, ``line_no`` (from 1), ``line``.
 
-    Lines end at '\\n'; a trailing '\\r' is dropped and the empty piece after a final
-    line break is not a line.
+    Lines end at '\\n' and are otherwise unchanged; the empty piece after a final line break is not
+    a line. A large file is read by several tasks, one per split. Counting the lines of every split
+    first tells each split the number of its first line, so numbers are exact without a task that
+    sees the whole file.
     """
-    return file_lines(read_whole_files(spark, root))
+    lines = (spark.read.option("recursiveFileLookup", "true").text(root, lineSep="\n")
+             .select(_relative(F.col("_metadata.file_path"), root).alias("file_path"),
+                     F.col("_metadata.file_block_start").alias("_split"),
+                     F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")))
+    earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("file_path", "_split")
+              .agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first_row"))
+              .select("file_path", "_split", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+                                              - F.col("_first_row")).alias("_shift")))
+    return lines.join(splits, ["file_path", "_split"]).select(
+        "file_path", (F.col("_row") + F.col("_shift") + 1).cast("int").alias("line_no"), "line")
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -69,8 +81,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     pieces = F.split("body", "\n")
     whole = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
     return (files.select("file_path", F.posexplode(whole).alias("pos", "line"))
-            .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"),
-                    F.regexp_replace("line", "\r$", "").alias("line")))
+            .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
 def shortest_decimal(number: Column) -> Column:
@@ -117,15 +128,11 @@ def _typed(s: Column, j: Column | None, dtype: T.DataType) -> tuple[Column, Colu
     Numbers and strings both reach numeric columns as text: an integer column takes
     integer text, a double column any decimal or E-notation number, and an empty string is
     NULL. Objects, arrays and booleans never pass the number patterns, so they are bad
-    values. A text column keeps a JSON string as is, writes a number in plain decimal
-    form, and refuses objects and arrays.
+    values. A text column keeps its string form and refuses objects and arrays.
     """
     if _is_text(dtype):
         complex_value = j.startswith("{") | j.startswith("[")
-        value = (F.when(complex_value, F.lit(None).cast("string"))
-                 .when(j.rlike("^-?[0-9]"), shortest_decimal(s))
-                 .otherwise(s))
-        return value, F.coalesce(complex_value, F.lit(False))
+        return F.when(complex_value, F.lit(None).cast("string")).otherwise(s), F.coalesce(complex_value, F.lit(False))
     pattern = INT_TEXT if isinstance(dtype, (T.IntegerType, T.LongType)) else NUMBER_TEXT
     value = F.when(s.rlike(pattern), s.try_cast(dtype)).cast(dtype)
     bad = s.isNotNull() & (s != "") & value.isNull()
@@ -153,10 +160,15 @@ def parse_records(records: DataFrame, text_col: str, schema: T.StructType,
     extracted = parsed.select(*base, "_blank", one_object.alias("_one"),
                               *[c for i, (p, f) in enumerate(zip(paths, schema.fields))
                                 for c in _extract(F.col("_v"), p, i, f.dataType)])
+    # one lambda writes the numbers of all text columns, so its code exists once
+    texts = [i for i, f in enumerate(schema.fields) if _is_text(f.dataType)]
+    extracted = extracted.withColumn("_texts", F.transform(
+        F.array(*[F.struct(F.col(f"_s{i}").alias("s"), F.col(f"_j{i}").alias("j")) for i in texts]),
+        lambda x: F.when(x["j"].rlike("^-?[0-9]"), shortest_decimal(x["s"])).otherwise(x["s"])))
     typed, bads = [], []
     for i, field in enumerate(schema.fields):
-        j = F.col(f"_j{i}") if _is_text(field.dataType) else None
-        value, bad = _typed(F.col(f"_s{i}"), j, field.dataType)
+        j, s = (F.col(f"_j{i}"), F.col("_texts")[texts.index(i)]) if i in texts else (None, F.col(f"_s{i}"))
+        value, bad = _typed(s, j, field.dataType)
         typed.append(value.alias(field.name))
         bads.append(bad.alias(f"_b{i}"))
     flagged = extracted.select(*base, "_blank", "_one", *typed, *bads)

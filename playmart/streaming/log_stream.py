@@ -35,12 +35,7 @@ def parsed_log_stream(spark: SparkSession, root: str, jsonpaths,
     files = reader.load(root).select(
         ingest._relative(F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("value").alias("body"))
-    pieces = files.select("file_path", "body", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
-    n = F.size(F.split("body", "\n"))
-    lines = (pieces.filter(~((F.col("pos") == n - 1) & (F.col("line") == "")))
-             .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"),
-                     F.regexp_replace("line", "\r$", "").alias("line")))
-    return ingest.parse_log_lines(lines, jsonpaths)
+    return ingest.parse_log_lines(ingest.file_lines(files), jsonpaths)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -185,8 +180,10 @@ def user_state_stream(spark: SparkSession, root: str, jsonpaths, initial_events:
                       out: str, checkpoint: str) -> DataFrame:
     """Users dimension kept current: per user, the attributes of the latest event so far."""
     def write(df: DataFrame, batch_id: int) -> None:
-        upserts.user_state(df).write.mode("overwrite").parquet(f"{out.rstrip('/')}/users/batch={batch_id}")
-    _run(_accepted(parsed_log_stream(spark, root, jsonpaths)).writeStream.foreachBatch(write), checkpoint)
+        df = df.persist()  # typed once; the status is then a plain column
+        upserts.user_state(_accepted(df)).write.mode("overwrite").parquet(f"{out.rstrip('/')}/users/batch={batch_id}")
+        df.unpersist()
+    _run(parsed_log_stream(spark, root, jsonpaths).writeStream.foreachBatch(write), checkpoint)
     schema = ("u_user_id int, u_first_name string, u_last_name string, u_gender string, u_level string,"
               " _ts long, _sess int, _item int, batch long")
     streamed = read_batches(spark, out, "users", schema)

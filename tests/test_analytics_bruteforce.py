@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import jobs
-from playmart.plans import colisten, estimates, star
+from playmart.plans import activity, colisten, estimates, star
 
 
 @pytest.fixture(scope="module")
@@ -163,3 +163,15 @@ def test_components_of_a_path_a_loop_and_single_vertices(spark):
     edges = [(i, i + 1) for i in range(20)] + [(25, 25), (30, 31), (31, 32), (32, 30), (30, 31)]
     got = connected_components(spark.range(33), spark.createDataFrame(edges, "src long, dst long"))
     assert {r.id: r.component for r in got.collect()} == {i: 0 if i <= 20 else min(i, 30) for i in range(33)}
+
+
+def test_feedback_goes_to_the_play_that_had_started(spark):
+    # made-up events: three plays share position 4; the one at time 90 starts after the first action
+    row = lambda item, page, ts, song=None, session=1: dict(se_userId=1, se_sessionId=session, se_itemInSession=item, se_page=page,
+                                                 se_ts=ts, se_artist=song and "X", se_song=song)
+    rows = [row(4, "NextSong", 10, "B"), row(4, "NextSong", 20, "A"), row(4, "NextSong", 90, "Z"), row(2, "NextSong", 40, "Q"),
+            row(5, "Thumbs Up", 50), row(5, "Thumbs Up", 50), row(2500, "Thumbs Down", 95), row(2, "Thumbs Up", 60),
+            row(6, "Add to Playlist", None), row(9, "Thumbs Up", 50, session=2)]
+    events = spark.createDataFrame(rows, "se_userId int, se_sessionId int, se_itemInSession int, se_page string, se_ts long,"
+                                         " se_artist string, se_song string")
+    assert {tuple(r) for r in activity.song_feedback(events).collect()} == {("X", "A", 1, 0, 0), ("X", "Z", 0, 1, 1)}

@@ -118,3 +118,21 @@ def test_statuses_match_a_brute_force_parser(spark, sf001):
     want = {(f, n): _reference_status(t) for f, n, t in duckdb.sql(
         f"SELECT file_path, line_no, line FROM read_parquet('{path}')").fetchall()}
     assert got == want
+
+
+def test_one_file_is_numbered_across_splits(spark):
+    root = tempfile.mkdtemp(prefix="splits-")
+    lines = [f'{{"userId":{i}}}' if i % 7 else ("" if i % 2 else '{"userId":"x"}\r') for i in range(5000)]
+    for name, text in (("a.json", "\n".join(lines) + "\n"), ("b.json", "\n".join(lines[:300])), ("c.json", "")):
+        with open(os.path.join(root, name), "w", newline="") as fh:
+            fh.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        read = ingest.read_log_lines(spark, root)
+        assert read.rdd.getNumPartitions() > 8
+        got = {(r.file_path, r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {(f, i + 1): t for f, part in (("a.json", lines), ("b.json", lines[:300])) for i, t in enumerate(part)}
+    assert got == want
