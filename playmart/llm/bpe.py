@@ -11,6 +11,7 @@ of about `FRAGMENT_BYTES`, which bounds the work and memory of one merge run.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,9 @@ from playmart.llm.columns import append_columns, text_buffer
 FRAGMENT_BYTES = 4096
 #: How byte-level vocabularies of this format part a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space that are merged as one piece without the pattern, whose matcher has to step back
+#: through them and gives up on very long ones.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
 _LETTER, _DIGIT, _VISIBLE, _BLANK = (np.zeros(256, bool) for _ in range(4))
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _DIGIT[0x30:0x3A] = True
@@ -47,6 +51,7 @@ class ForcedBoundaryCodec:
         spec, symbols = json.loads(definition), byte_of_symbol()
         special = {a["content"]: a["id"] for a in spec["added_tokens"]}
         ranks = {bytes(map(symbols.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.special = tuple(special)
         self.merger = tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
         tokens = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
         self.token_bytes = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
@@ -72,11 +77,21 @@ class ForcedBoundaryCodec:
             while start < end:
                 nth = np.searchsorted(cuts, start + FRAGMENT_BYTES)
                 stop = min(end, int(cuts[nth])) if nth < len(cuts) else end
-                ids += self.merger.encode(raw[start:stop].decode(), allowed_special="all")
+                ids += self._merge(raw[start:stop].decode())
                 start = stop
             out.append(np.array(ids, "<u4").tobytes())
         return out
 
+    def _merge(self, text: str) -> list[int]:
+        ids, start = [], 0
+        for run in LONG_BLANKS.finditer(text) if len(text) >= 20000 else ():
+            # The last blank of a run belongs to what follows it, unless that is a special token.
+            end = run.end() - (run.end() < len(text) and not text.startswith(self.special, run.end()))
+            ids += self.merger.encode(text[start:run.start()], allowed_special="all")
+            ids += self.merger._encode_single_piece(text[run.start():end])
+            start = end
+        return ids + self.merger.encode(text[start:], allowed_special="all")
+
     def decode(self, ids: bytes) -> str:
         """The text of the ids, special tokens included; broken UTF-8 becomes U+FFFD."""
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")

@@ -12,6 +12,8 @@ unknown. Thresholds are calibrated per kind on candidates that the trees haven't
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,7 +74,7 @@ def certain(text: str) -> list[Span]:
     out = emails(text) if "@" in text else []
     if not _DIGIT.search(text):
         return out
-    out += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    out += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := re.sub("[ -]", "", m[0])) <= 19 and luhn(digits):
             out.append((*m.span(), "card"))
@@ -93,6 +95,29 @@ def candidates(text: str) -> list[Span]:
             if kind != "secret" or _DIGIT.search(text, *m.span())]
 
 
+class Covered:
+    """Stretches of a text, to be asked for overlaps in logarithmic time."""
+
+    def __init__(self, spans: Iterable[Span] = ()):
+        self.starts, self.ends = [], []
+        for a, b, _ in sorted(spans):
+            if self.ends and a < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], b)
+            else:
+                self.starts.append(a)
+                self.ends.append(b)
+
+    def touches(self, span: Span) -> bool:
+        i = bisect_left(self.starts, span[1])
+        return i > 0 and self.ends[i - 1] > span[0]
+
+    def add(self, span: Span) -> None:
+        """Adds a span that touches none."""
+        i = bisect_left(self.starts, span[0])
+        self.starts.insert(i, span[0])
+        self.ends.insert(i, span[1])
+
+
 def announced(text: str, span: Span) -> re.Match | None:
     """The announcing word right before a possible secret."""
     return _ANNOUNCED.search(text[max(0, span[0] - 24):span[0]]) if span[2] == "secret" else None
@@ -128,6 +153,7 @@ def rewritten(found: str, kind: str) -> list[tuple[str, bool]]:
 def examples(text: str) -> list[tuple[str, bool | None, list[float]]]:
     """Kind, nature (None: unknown) and features of what a text shows about spans to be judged."""
     sure, out = certain(text), []
+    known = Covered(sure)
 
     def put(span: Span, before: str, found: str, after: str, private: bool | None) -> None:
         out.append((span[2], private, features(before + found + after, (len(before), len(before) + len(found), span[2]))))
@@ -137,7 +163,7 @@ def examples(text: str) -> list[tuple[str, bool | None, list[float]]]:
             put(span, text[max(0, span[0] - 24):span[0]], form, text[span[1]:span[1] + 1], private)
     for span in candidates(text):
         a, b, _ = span
-        if any(a < y and x < b for x, y, _ in sure):
+        if known.touches(span):
             continue
         before, word = text[max(0, a - 24):a], announced(text, span)
         put(span, before, text[a:b], text[b:b + 1], True if word else None)
@@ -156,18 +182,20 @@ class Selector:
 
     def add_to(self, text: str, found: list[Span]) -> list[Span]:
         """The given spans and the accepted candidates that touch none of them or each other."""
-        proposed = [c for c in candidates(text) if not any(c[0] < b and a < c[1] for a, b, _ in found)]
-        told = [c for c in proposed if announced(text, c)]
+        known = Covered(found)
+        proposed = [c for c in candidates(text) if not known.touches(c)]
+        told = {c for c in proposed if announced(text, c)}
         judged = [c for c in proposed if self.thresholds.get(c[2], 2) <= 1 and c not in told]
         likely = []
         for kind in {c[2] for c in judged}:
             own = [c for c in judged if c[2] == kind]
             chance = self.models[kind].probability(np.array([features(text, c) for c in own], float))
             likely += [(p, c) for p, c in zip(chance.tolist(), own) if p >= self.thresholds[kind]]
-        out = list(found)
+        out, added = list(found), Covered()
         for _, c in sorted([(2.0, c) for c in told] + likely, key=lambda x: (-x[0], x[1])):
-            if not any(c[0] < b and a < c[1] for a, b, _ in out[len(found):]):
+            if not added.touches(c):
                 out.append(c)
+                added.add(c)
         return ordered(out)
 
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, decontaminate, language, neardup, personal, phrases, quality, scoring, suffixes, warc
+from playmart.llm import (bpe, collocations, decontaminate, language, neardup, personal, phrases, quality, resampling, scoring, suffixes,
+                          tokenfiles, warc)
 from playmart.session import new_scratch_dir
 
 
@@ -93,3 +94,22 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under a suffix tree learned from six sevenths of them."""
     scored = scoring.score_documents(table(spark, folder, "documents"), remainder(7) != 2)
     return scored.select(F.col("doc").alias("doc_id"), (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of a tenth of the documents, by likeness to the benchmark texts."""
+    drawn = resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.withColumnRenamed("doc", "doc_id")
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the tokens of all documents to files and describes every document as read back."""
+    path = new_scratch_dir(spark, "tokens")
+    tokenfiles.write(table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return tokenfiles.read(spark, path).select(F.col("key").cast("bigint").alias("doc_id"), "start", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+                                               F.crc32("token_ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations.mine(table(spark, folder, "documents"))
