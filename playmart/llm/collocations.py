@@ -99,34 +99,58 @@ class Block:
             # A place and the next one both start a shorter phrase; the end of a piece starts none.
             there = there[:-1] & there[1:]
         self.starts = np.flatnonzero(there)
+        self.lang_mark = np.array([xxhash.xxh64_intdigest(self.lang)], np.uint64)
+        self.word_marks = np.array([0, *map(xxhash.xxh64_intdigest, self.words.to_pylist())], np.uint64)
+
+    def extended(self, marks: np.ndarray, codes: np.ndarray | slice) -> np.ndarray:
+        """Fingerprints of phrases one word longer."""
+        return mix(marks * np.uint64(0x9E3779B97F4A7C15) + self.word_marks[codes])
 
     def fingerprints(self) -> np.ndarray:
-        """One for each start, from the words of its phrase and the language."""
-        own = np.array([0, *(xxhash.xxh64_intdigest(w) for w in self.words.to_pylist())], np.uint64)
-        out = np.full(len(self.starts), xxhash.xxh64_intdigest(self.lang), np.uint64)
+        """One for each start, from the language and the words of its phrase."""
+        out = self.lang_mark
         for i in range(self.length):
-            out = mix(out * np.uint64(0x9E3779B97F4A7C15) + own[self.codes[self.starts + i]])
+            out = self.extended(out, self.codes[self.starts + i])
         return out
 
+    def counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct fingerprints, sorted, and how often each occurs."""
+        if self.length > 1:
+            return np.unique(self.fingerprints(), return_counts=True)
+        marks = self.extended(self.lang_mark, slice(1, None))
+        order = np.argsort(marks)
+        return marks[order], np.bincount(self.codes, minlength=len(self.words) + 1)[1:][order]
+
     def kept(self, frequent: np.ndarray) -> pa.RecordBatch:
         """The block with only the starts whose bit in the bitmap is set, and its phrases counted."""
-        place = self.fingerprints() % np.uint64(FILTER_BITS)
-        starts = self.starts[(frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-        groups = np.zeros(len(starts), np.int64)
-        for i in range(self.length):
-            groups = np.unique(groups * (len(self.words) + 1) + self.codes[starts + i], return_inverse=True)[1]
-        _, first, counts = np.unique(groups, return_index=True, return_counts=True)
+        def passes(marks: np.ndarray) -> np.ndarray:
+            place = marks & np.uint64(FILTER_BITS - 1)
+            return (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+        if self.length == 1:
+            spelled = np.flatnonzero(passes(self.extended(self.lang_mark, slice(1, None))))[:, None] + 1
+            counts = np.bincount(self.codes, minlength=len(self.words) + 1)[spelled[:, 0]]
+            starts = np.flatnonzero(np.isin(np.arange(len(self.words) + 1), spelled)[self.codes])
+        else:
+            starts = self.starts[passes(self.fingerprints())]
+            groups = self.codes[starts].astype(np.int64)
+            for i in range(1, self.length):
+                groups = np.unique(groups * (len(self.words) + 1) + self.codes[starts + i], return_inverse=True)[1]
+            first, counts = np.zeros(groups.max(initial=-1) + 1, np.int64), np.bincount(groups)
+            first[groups] = starts
+            spelled = self.codes[first[:, None] + np.arange(self.length)]
         words = [b"", *self.words.to_pylist()]
-        phrases = [b" ".join([words[c] for c in g]) for g in self.codes[starts[first][:, None] + np.arange(self.length)].tolist()]
+        phrases = [b" ".join([words[c] for c in g]) for g in spelled.tolist()] if self.length > 1 else [words[c] for c in spelled[:, 0].tolist()]
         # Words outside all phrases are forgotten, and the others numbered anew.
         used = np.zeros(len(self.codes), bool)
         for i in range(self.length):
             used[starts + i] = True
-        old, codes = np.unique(np.where(used, self.codes, 0), return_inverse=True)
-        if not len(old) or old[0]:
-            codes, old = codes + 1, np.insert(old, 0, 0)
-        return to_batch(self.lang, pa.array([words[c] for c in old[1:].tolist()], pa.binary()), codes.astype(np.uint32), starts,
-                        pa.array(phrases, pa.binary()).cast(pa.string()).to_pylist(), counts)
+        codes = self.codes * used
+        there = np.zeros(len(words), bool)
+        there[codes] = True
+        there[0] = False
+        return to_batch(self.lang, pa.array([words[c] for c in np.flatnonzero(there).tolist()], pa.binary()), (np.cumsum(there) * there).astype(np.uint32)[codes],
+                        starts, pa.array(phrases, pa.binary()).cast(pa.string()), counts)
 
 
 def frequent_groups(level: DataFrame, length: int, least: int) -> np.ndarray:
@@ -135,7 +159,7 @@ def frequent_groups(level: DataFrame, length: int, least: int) -> np.ndarray:
         held, size = [], 0
         for batch in batches:
             for i in range(batch.num_rows):
-                held.append(np.unique(Block(batch, i, length).fingerprints(), return_counts=True))
+                held.append(Block(batch, i, length).counted())
                 size += len(held[-1][0])
                 if size > GROUPS_AT_ONCE:
                     held = [merged(held)]
