@@ -11,10 +11,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.plans import (activity, audits, colisten, estimates, incremental, layouts, log_audits,
-                            pipeline, reports, star, upserts)
+from playmart.plans import (activity, audits, colisten, daily, erasure, estimates, incremental, layouts, log_audits,
+                            pipeline, radio, reports, star, upserts)
 from playmart.session import new_scratch_dir
-from playmart.sources import ingest
+from playmart.sources import ingest, store
 from playmart.sources.tables import read_parquet_table
 
 DEFAULT_LOAD_TIME = _dt.datetime(2026, 2, 1)
@@ -76,7 +76,6 @@ def songplay_fact_load_time(spark: SparkSession, folder: str,
 def time_dim_load_time(spark: SparkSession, folder: str, load_time: _dt.datetime = DEFAULT_LOAD_TIME,
                        namespace: str | None = None) -> DataFrame:
     """Store the time table of a run with one load time, and return its row with the run's plays."""
-    from playmart.sources import store
     ns, run_id = namespace or new_scratch_dir(spark, "ns"), store.new_run_id()
     location = store.run_folder(ns, run_id, "time_table")
     star.build_load_time(spark, load_time).write.mode("errorifexists").parquet(location)
@@ -136,6 +135,14 @@ def plays_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
     return reports.plays_by_release_decade(_plays(spark, folder), _songs_dim(spark, folder))
 
 
+def listening_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.listening_cube(_plays(spark, folder), users_dim(spark, folder))
+
+
+def artist_payouts(spark: SparkSession, folder: str, fee: float = 1.0) -> DataFrame:
+    return reports.artist_payouts(_events(spark, folder), _songs(spark, folder), fee)
+
+
 # --- audits ----------------------------------------------------------------------------
 
 
@@ -261,6 +268,10 @@ def song_feedback(spark: SparkSession, folder: str) -> DataFrame:
     return activity.song_feedback(_events(spark, folder))
 
 
+def concurrent_streams(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.concurrent_streams(_events(spark, folder))
+
+
 # --- raw log audits --------------------------------------------------------------------
 
 def _log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,6 +362,13 @@ def bucketed_fact(spark: SparkSession, folder: str, buckets: int = 8,
                                   location=new_scratch_dir(spark, "db"))
 
 
+def play_mart(spark: SparkSession, folder: str, buckets: int = 8, db: str | None = None) -> DataFrame:
+    """Store and return the play fact joined with all its dimensions."""
+    import uuid
+    return layouts.play_mart(spark, _star_tables(spark, folder), db or f"playmart_{uuid.uuid4().hex[:10]}", buckets,
+                             location=new_scratch_dir(spark, "db"))
+
+
 def append_insert(spark: SparkSession, folder: str, db: str | None = None) -> DataFrame:
     """Store the fact, append a second build numbered on from the stored maximum."""
     import uuid
@@ -367,29 +385,69 @@ def star_partitioned_write(spark: SparkSession, folder: str, root: str | None =
                                      root or new_scratch_dir(spark, "star"))
 
 
-def _batch_events(spark: SparkSession, folder: str) -> DataFrame:
+def _load_batch_events(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     parsed = ingest.parse_log_lines(_log_lines(spark, folder), _jsonpaths(spark, folder))
-    return ingest.split_loaded(parsed, ingest.schemas.STAGE_EVENTS.schema, "log",
-                               ["file_path", "line_no"], "line")[0]
+    return ingest.split_loaded(parsed, ingest.schemas.STAGE_EVENTS.schema, "log", ["file_path", "line_no"], "line")
+
+
+def _batch_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_batch_events(spark, folder)[0]
+
+
+def _song_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/song_files.parquet").select("file_path", "body")
+
+
+def _load_batch_songs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return ingest.split_loaded(ingest.parse_song_documents(_song_files(spark, folder)), ingest.schemas.STAGE_SONGS.schema,
+                               "catalog", ["file_path"], "body")
+
+
+def _with_staged(spark: SparkSession, folder: str, namespace: str | None, *tables: str) -> str:
+    """A namespace in which the staged ``tables`` are published; a new one names those of ``folder``."""
+    ns = namespace or new_scratch_dir(spark, "ns")
+    missing = set(tables) - set(store.current_locations(spark, ns))
+    if missing:
+        store.publish(spark, ns, store.new_run_id(), {t: f"{folder.rstrip('/')}/{t}.parquet" for t in missing})
+    return ns
+
+
+def _publish_merge(spark: SparkSession, ns: str, run_id: str, table: str, locations: dict[str, list[str]], rejects: DataFrame) -> DataFrame:
+    refused = store.run_folder(ns, run_id, "quarantine")
+    rejects.write.mode("errorifexists").parquet(refused)
+    earlier = store.current_locations(spark, ns).get("load_rejects", [])
+    store.publish(spark, ns, run_id, locations | {"load_rejects": [*earlier, refused]})
+    return store.read_current(spark, ns, table)
 
 
-def _batch_songs(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.parquet(f"{folder.rstrip('/')}/song_files.parquet").select("file_path", "body")
-    parsed = ingest.parse_song_documents(files)
-    return ingest.split_loaded(parsed, ingest.schemas.STAGE_SONGS.schema, "catalog",
-                               ["file_path"], "body")[0]
+def users_dim_upsert(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Merge the raw log batch into the stored users; returns the whole dimension."""
+    ns, run_id = _with_staged(spark, folder, namespace, "stage_events"), store.new_run_id()
+    batch, rejects = _load_batch_events(spark, folder)
+    return _publish_merge(spark, ns, run_id, "users", upserts.merge_users(spark, ns, run_id, batch), rejects)
 
 
-def users_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return upserts.users_dim_upsert(_events(spark, folder), _batch_events(spark, folder))
+def songs_upsert(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Merge the raw catalog files into the stored songs; returns the whole dimension."""
+    ns, run_id = _with_staged(spark, folder, namespace, "stage_songs"), store.new_run_id()
+    batch, rejects = _load_batch_songs(spark, folder)
+    return _publish_merge(spark, ns, run_id, "songs", upserts.merge_songs(spark, ns, run_id, batch)[0], rejects)
 
 
-def songs_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return upserts.songs_upsert(_songs(spark, folder), _batch_songs(spark, folder))
+def artists_upsert(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Merge the raw catalog files into the stored artists; returns the whole dimension."""
+    ns, run_id = _with_staged(spark, folder, namespace, "stage_songs"), store.new_run_id()
+    batch, rejects = _load_batch_songs(spark, folder)
+    return _publish_merge(spark, ns, run_id, "artists", upserts.merge_artists(spark, ns, run_id, batch)[0], rejects)
 
 
-def artists_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return upserts.artists_upsert(_songs(spark, folder), _batch_songs(spark, folder))
+def _with_star(spark: SparkSession, folder: str, namespace: str | None) -> str:
+    """A namespace that holds the staged and star tables; what is published already stays."""
+    ns = _with_staged(spark, folder, namespace, "stage_events", "stage_songs")
+    if "songplay" not in store.current_locations(spark, ns):
+        pipeline.load_star(spark, store.read_current(spark, ns, "stage_events"),
+                           store.read_current(spark, ns, "stage_songs"), ns).collect()
+    return ns
 
 
 def incremental_log_load(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
@@ -397,22 +455,54 @@ def incremental_log_load(spark: SparkSession, folder: str, namespace: str | None
 
     What is published already stays, so a rerun appends nothing and a stopped run goes on.
     """
-    from playmart.sources import store
-    ns = namespace or new_scratch_dir(spark, "ns")
-    if "stage_events" not in store.current_locations(spark, ns):
-        run_id, locs = store.new_run_id(), {}
-        for name, df in (("stage_events", _events(spark, folder)), ("stage_songs", _songs(spark, folder))):
-            locs[name] = store.run_folder(ns, run_id, name)
-            df.write.mode("errorifexists").parquet(locs[name])
-        store.publish(spark, ns, run_id, locs)
-    if "songplay" not in store.current_locations(spark, ns):
-        pipeline.load_star(spark, store.read_current(spark, ns, "stage_events"),
-                           store.read_current(spark, ns, "stage_songs"), ns).collect()
+    ns = _with_star(spark, folder, namespace)
     return incremental.append_log_batch(spark, ns, _log_lines(spark, folder), _jsonpaths(spark, folder))
 
 
+def incremental_catalog_load(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Load the raw catalog files into the stored star schema, earlier plays that they explain included."""
+    return incremental.append_catalog_batch(spark, _with_star(spark, folder, namespace), _song_files(spark, folder))
+
+
+def erase_cancelled_users(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Erase the users who cancelled from every stored table."""
+    return erasure.erase_users(spark, _with_star(spark, folder, namespace))
+
+
+def refresh_daily_summary(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Bring the stored daily listening summary up to date with the raw log batch."""
+    ns = namespace or new_scratch_dir(spark, "ns")
+    if "daily_summary" not in store.current_locations(spark, ns):
+        daily.refresh(spark, ns, _events(spark, folder)).collect()
+    batch, rejects = _load_batch_events(spark, folder)
+    return daily.refresh(spark, ns, batch, rejects)
+
+
+def radio_star_load(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Load the radio plays beside the stored star tables; returns the accepted plays."""
+    return radio.load_plays(spark, _with_star(spark, folder, namespace), _radio_plays(spark, folder))
+
+
 # --- listener models -------------------------------------------------------------------
 
+def _radio_plays(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/radio_plays.parquet").select("play_id", "listener_id", "song_id", "played_at", "seconds")
+
+
+def listener_segments_stable(spark: SparkSession, folder: str) -> DataFrame:
+    """Radio listeners in five segments of similar habits."""
+    return radio.listener_segments(_radio_plays(spark, folder))
+
+
+def song_recommendations_als(spark: SparkSession, folder: str, before: _dt.datetime = _dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Ten new songs for each radio listener, learned from the plays ``before`` a UTC time."""
+    from playmart.plans import recommend
+    songs = _songs_dim(spark, folder).select(F.col("s_song_id").alias("song_id"))
+    until = int(before.replace(tzinfo=_dt.timezone.utc).timestamp() * 1000)
+    plays = _radio_plays(spark, folder).where(F.col("listener_id").isNotNull() & (F.col("played_at") < until)).distinct()
+    return recommend.recommend(plays.join(songs, "song_id", "left_semi"), songs)
+
+
 def listener_segments(spark: SparkSession, folder: str) -> DataFrame:
     from playmart.plans import models
     return models.listener_segments(_events(spark, folder))

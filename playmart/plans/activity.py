@@ -240,3 +240,28 @@ def song_feedback(stage_events: DataFrame) -> DataFrame:
         *[F.first(c).alias(c) for c in ("thumbs_up", "thumbs_down", "playlist_adds")])
     return best.groupBy(F.col("play.se_artist").alias("se_artist"), F.col("play.se_song").alias("se_song")).agg(
         *[F.sum(c).alias(c) for c in ("thumbs_up", "thumbs_down", "playlist_adds")])
+
+
+def concurrent_streams(stage_events: DataFrame) -> DataFrame:
+    """Per user the most plays running at once, when that was first so, and the seconds with two or more.
+
+    Starts and ends are summed in time order inside hours of a user, and each hour takes the count that
+    was running when it began, so an account shared by many people is not one task.
+    """
+    plays = distinct_rows(stage_events.filter(_is_play() & F.col("se_userId").isNotNull() & F.col("se_ts").isNotNull()
+                                              & (F.col("se_length") >= 1)))
+    end = F.col("se_ts") + F.floor("se_length") * 1000
+    step = lambda at, by: F.struct(at.alias("t"), F.lit(by).alias("by"))
+    steps = (plays.select(F.col("se_userId").alias("user_id"), F.explode(F.array(step(F.col("se_ts"), 1), step(end, -1))).alias("s"))
+             .groupBy("user_id", F.col("s.t").alias("t")).agg(F.sum("s.by").alias("by"))
+             .withColumn("hour", F.floor(F.col("t") / 3_600_000)))
+    inside, across = Window.partitionBy("user_id", "hour").orderBy("t"), Window.partitionBy("user_id").orderBy("hour")
+    hours = steps.groupBy("user_id", "hour").agg(F.sum("by").alias("by"), F.min("t").alias("t")).select(
+        "user_id", "hour", F.coalesce(F.sum("by").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("carried"),
+        F.lead("t").over(across).alias("next_hour"))
+    running = (steps.select("user_id", "hour", "t", F.sum("by").over(inside).alias("here"), F.lead("t").over(inside).alias("until"))
+               .join(hours, ["user_id", "hour"]).withColumn("streams", F.col("here") + F.col("carried")))
+    peak = F.max(F.struct("streams", (-F.col("t")).alias("t")))
+    shared = F.sum(F.when(F.col("streams") >= 2, F.coalesce("until", "next_hour") - F.col("t")).otherwise(0))
+    return running.groupBy("user_id").agg(peak.alias("peak"), (shared / 1000).alias("overlap_seconds")).select(
+        "user_id", F.col("peak.streams").alias("peak_streams"), from_epoch_millis(-F.col("peak.t")).alias("peak_time"), "overlap_seconds")

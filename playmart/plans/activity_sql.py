@@ -171,3 +171,14 @@ SELECT se_artist, se_song, count(*) FILTER (WHERE se_page = 'Thumbs Up')::BIGINT
        count(*) FILTER (WHERE se_page = 'Thumbs Down')::BIGINT AS thumbs_down,
        count(*) FILTER (WHERE se_page = 'Add to Playlist')::BIGINT AS playlist_adds
 FROM ranked WHERE place = 1 GROUP BY 1, 2"""
+
+CONCURRENT_STREAMS_SQL = f"""
+WITH plays AS (SELECT se_userId AS user_id, se_ts AS a, se_ts + floor(se_length)::BIGINT * 1000 AS b FROM {_DISTINCT_EVENTS}
+               WHERE se_page = 'NextSong' AND se_userId IS NOT NULL AND se_ts IS NOT NULL AND se_length >= 1),
+instants AS (SELECT user_id, a AS t FROM plays UNION SELECT user_id, b FROM plays),
+running AS (SELECT i.user_id, i.t, count(p.user_id) AS streams, lead(i.t) OVER (PARTITION BY i.user_id ORDER BY i.t) AS until
+            FROM instants i LEFT JOIN plays p ON p.user_id = i.user_id AND p.a <= i.t AND i.t < p.b GROUP BY i.user_id, i.t)
+SELECT user_id, max(streams)::BIGINT AS peak_streams,
+       make_timestamp(min(t) FILTER (WHERE streams = top) * 1000) AS peak_time,
+       (coalesce(sum(until - t) FILTER (WHERE streams >= 2), 0) / 1000)::DOUBLE AS overlap_seconds
+FROM (SELECT *, max(streams) OVER (PARTITION BY user_id) AS top FROM running) GROUP BY user_id"""

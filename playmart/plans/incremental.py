@@ -1,10 +1,13 @@
-"""Appending new raw log files to the staged log and the star tables, once per file.
+"""Appending new raw log and catalog files to the staged and star tables, once per file.
 
 A run reads the published tables of a namespace, skips files already recorded as
 loaded, parses the rest, and writes only new rows: staged events, fact rows numbered
 from the stored maximum + 1, merged users, new time rows and the loaded-file list. All
 of it is published with one manifest, so a stopped run publishes nothing and its rerun
 does the whole step once.
+
+New catalog records can explain plays that were staged long before. Only songs whose artist name or
+title is new are joined to the staged log, so the work follows the batch, not the catalog.
 """
 
 from __future__ import annotations
@@ -36,10 +39,10 @@ def append_log_batch(spark: SparkSession, namespace: str, lines: DataFrame, json
     ev_loc = store.run_folder(namespace, run_id, "stage_events")
     events.write.mode("errorifexists").parquet(ev_loc)
     new_events = spark.read.parquet(ev_loc)
-    stage_songs = store.read_current(spark, namespace, "stage_songs")
+    catalog = upserts.current_song_records(spark, namespace)
     plays = store.read_current(spark, namespace, "songplay")
     top = plays.agg(F.max("p_songplay_id")).first()[0] or 0
-    new_plays, play_rej = star.build_plays(new_events, stage_songs, seed=top + 1)
+    new_plays, play_rej = star.build_plays(new_events, catalog, seed=top + 1)
     locs = {}
     locs["stage_events"] = current["stage_events"] + [ev_loc]
     fact_loc = store.run_folder(namespace, run_id, "songplay")
@@ -52,16 +55,7 @@ def append_log_batch(spark: SparkSession, namespace: str, lines: DataFrame, json
     t_loc = store.run_folder(namespace, run_id, "time_table")
     new_times.write.mode("errorifexists").parquet(t_loc)
     locs["time_table"] = current["time_table"] + [t_loc]
-    state_locs = current.get("user_state")
-    state = (spark.read.parquet(*state_locs) if state_locs
-             else upserts.user_state(spark.read.parquet(*current["stage_events"])))
-    merged = upserts.merge_user_state(state, new_events)
-    s_loc = store.run_folder(namespace, run_id, "user_state")
-    merged.write.mode("errorifexists").parquet(s_loc)
-    u_loc = store.run_folder(namespace, run_id, "users")
-    spark.read.parquet(s_loc).drop("_ts", "_sess", "_item").orderBy("u_user_id") \
-        .write.mode("errorifexists").parquet(u_loc)
-    locs["user_state"], locs["users"] = s_loc, u_loc
+    locs |= upserts.merge_users(spark, namespace, run_id, new_events)
     q_loc = store.run_folder(namespace, run_id, "quarantine")
     (rejects.select(F.lit("stage_events").alias("table_name"), F.col("reason"),
                     F.to_json(F.struct("file_path", "line_no", "column_name", "raw")).alias("record"))
@@ -72,3 +66,66 @@ def append_log_batch(spark: SparkSession, namespace: str, lines: DataFrame, json
     locs["loaded_files"] = loaded_locs + [f_loc]
     store.publish(spark, namespace, run_id, locs)
     return spark.read.parquet(fact_loc)
+
+
+def _stored_or_empty(spark: SparkSession, locations: list[str] | None, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*locations) if locations else spark.createDataFrame([], schema)
+
+
+def append_catalog_batch(spark: SparkSession, namespace: str, files: DataFrame) -> DataFrame:
+    """Load the catalog files (file_path, body) not loaded before: merge songs and artists, and append
+    the plays of earlier events that match only now.
+
+    Returns table_name, added, changed and row_count for songs, artists, songplay and time_table. An
+    event that matched a song under the same name and title before isn't matched again, also where the
+    song had another name in between: ``song_names`` keeps the names that songs gave up, and when.
+    """
+    tables = ("songs", "artists", "songplay", "time_table")
+    current = store.current_locations(spark, namespace)
+    new_files = files.join(_stored_or_empty(spark, current.get("loaded_catalog_files"), "file_path string"), "file_path", "left_anti")
+    changes = dict.fromkeys(tables, (0, 0))
+    if new_files.limit(1).count():
+        run_id = store.new_run_id()
+        at = lambda name: store.run_folder(namespace, run_id, name)
+
+        def append(name: str, rows: DataFrame) -> DataFrame:
+            rows.write.mode("errorifexists").parquet(at(name))
+            locs[name] = [*current.get(name, []), at(name)]
+            return spark.read.parquet(at(name))
+
+        locs: dict[str, list[str]] = {}
+        records, rejects = ingest.split_loaded(ingest.parse_song_documents(new_files), schemas.STAGE_SONGS.schema, "catalog", ["file_path"], "body")
+        batch = append("stage_songs", records)
+        before = upserts.current_song_records(spark, namespace)
+        merged, changes["songs"] = upserts.merge_songs(spark, namespace, run_id, batch)
+        artists, changes["artists"] = upserts.merge_artists(spark, namespace, run_id, batch)
+        locs |= merged | artists
+        plays, play_rejects = _newly_matched(spark, current, before, star.choose_song_records(batch)[0], append, run_id,
+                                             (store.read_current(spark, namespace, "songplay").agg(F.max("p_songplay_id")).first()[0] or 0) + 1)
+        written = append("songplay", plays)
+        times = append("time_table", star.build_time(written).join(
+            store.read_current(spark, namespace, "time_table").select("t_start_time"), "t_start_time", "left_anti"))
+        changes |= {"songplay": (written.count(), 0), "time_table": (times.count(), 0)}
+        refused = rejects.select(F.lit("stage_songs").alias("table_name"), "reason", F.to_json(F.struct("file_path", "column_name", "raw")).alias("record"))
+        append("quarantine", refused.unionByName(play_rejects))
+        append("loaded_catalog_files", new_files.select("file_path").distinct())
+        store.publish(spark, namespace, run_id, locs)
+    rows = [(t, *changes[t], store.read_current(spark, namespace, t).count()) for t in tables]
+    return spark.createDataFrame(rows, "table_name string, added bigint, changed bigint, row_count bigint")
+
+
+def _newly_matched(spark: SparkSession, current: dict[str, list[str]], before: DataFrame, batch: DataFrame, append, run_id: str,
+                   seed: int) -> tuple[DataFrame, DataFrame]:
+    """Plays of all staged events that match a record of ``batch`` under a name its song didn't have
+    when the event was staged or later."""
+    name = ["ss_artist_name", "ss_title"]
+    old = before.select("ss_song_id", F.struct(*name).alias("_before"))
+    renamed = batch.join(old, "ss_song_id", "left").where(~F.struct(*name).eqNullSafe(F.col("_before")))
+    given_up = _stored_or_empty(spark, current.get("song_names"), "ss_song_id string, ss_artist_name string, ss_title string, until string")
+    again = given_up.groupBy("ss_song_id", *name).agg(F.max("until").alias("_until"))
+    append("song_names", renamed.where("_before is not null").select("ss_song_id", "_before.*", F.lit(run_id).alias("until")))
+    # Run ids grow with time, and the folder of a staged event names the run that staged it.
+    events = spark.read.schema(schemas.STAGE_EVENTS.schema).parquet(*current["stage_events"]).withColumn(
+        "_staged", F.regexp_extract(F.col("_metadata.file_path"), r"/runs/([^/]+)/", 1))
+    matches = star.match_events(events, renamed.join(again, ["ss_song_id", *name], "left"), ("_staged", "_until"))
+    return star.split_plays(star.fact_columns(matches.where("_until is null or _staged > _until")), seed=seed)

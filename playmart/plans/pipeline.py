@@ -109,7 +109,8 @@ def load_star(spark: SparkSession, stage_events: DataFrame, stage_songs: DataFra
         problems += check_table(spark.read.parquet(locs[name]), spec)
     if problems:
         raise ValueError("star checks failed, nothing replaced: " + "; ".join(problems))
-    locs["user_state"] = []  # of the replaced users; the next incremental load derives it anew
+    # What belonged to the replaced tables; the next merges derive it anew.
+    locs |= {"user_state": [], "song_records": [], "song_names": []}
     store.publish(spark, namespace, run_id, locs)
     rej = spark.read.parquet(locs["quarantine"]).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rejected_rows"))

@@ -80,18 +80,20 @@ def latest_event_order() -> list[Column]:
             + nulls_last(["u_first_name", "u_last_name", "u_gender", "u_level"]))
 
 
-def match_events(stage_events: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_events(stage_events: DataFrame, catalog: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Events joined to catalog records on exact artist name and title; NULL never matches.
 
+    ``carry`` names further columns, of either side, that the result keeps.
+
     The event side can be heavily skewed (a few hit songs take a large share of plays);
     the join is left to adaptive execution, which broadcasts a small catalog by its
     measured size or splits skewed partitions of a shuffled join.
     """
     ev = stage_events.select("se_artist", "se_song", "se_ts", "se_userId", "se_level",
                              "se_sessionId", "se_itemInSession", "se_location", "se_userAgent",
-                             "se_length")
+                             "se_length", *[c for c in carry if c in stage_events.columns])
     cat = catalog.select("ss_artist_name", "ss_title", "ss_song_id", "ss_artist_id",
-                         "ss_duration")
+                         "ss_duration", *[c for c in carry if c in catalog.columns])
     return ev.join(cat, (ev.se_artist == cat.ss_artist_name) & (ev.se_song == cat.ss_title),
                    "inner")
 
@@ -100,10 +102,14 @@ def play_candidates(stage_events: DataFrame, stage_songs: DataFrame, unique: boo
                     load_time: _dt.datetime | None = None) -> DataFrame:
     """All event-to-song matches in fact columns, before any row is set aside."""
     catalog = choose_song_records(stage_songs, unique)[0] if unique else stage_songs
-    m = match_events(stage_events, catalog)
+    return fact_columns(match_events(stage_events, catalog), load_time)
+
+
+def fact_columns(matches: DataFrame, load_time: _dt.datetime | None = None) -> DataFrame:
+    """Matches of events and songs in fact columns, with what orders and audits them."""
     start = (F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz") if load_time is not None
              else from_epoch_millis("se_ts"))
-    return m.select(
+    return matches.select(
         start.alias("p_start_time"), F.col("se_userId").alias("p_user_id"),
         F.col("se_level").alias("p_level"), F.col("ss_song_id").alias("p_song_id"),
         F.col("ss_artist_id").alias("p_artist_id"), F.col("se_sessionId").alias("p_session_id"),
@@ -120,7 +126,12 @@ def build_plays(stage_events: DataFrame, stage_songs: DataFrame,
     aside; with it every play carries that one time. ``with_ids=False`` skips numbering for
     consumers that only count rows.
     """
-    cand = play_candidates(stage_events, stage_songs, unique, load_time)
+    return split_plays(play_candidates(stage_events, stage_songs, unique, load_time), load_time, seed, with_ids)
+
+
+def split_plays(cand: DataFrame, load_time: _dt.datetime | None = None, seed: int = 1,
+                with_ids: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Candidates with every required column as numbered plays, and the others with a reason."""
     required = ["p_user_id", "p_session_id", "p_song_id", "p_artist_id"]
     if load_time is None:
         required = ["p_start_time"] + required

@@ -52,6 +52,10 @@ CASES = {
     jobs.platform_share: activity_sql.PLATFORM_SHARE_SQL,
     jobs.rolling_7day_plays: activity_sql.ROLLING_7DAY_PLAYS_SQL,
     jobs.song_feedback: activity_sql.SONG_FEEDBACK_SQL,
+    jobs.concurrent_streams: activity_sql.CONCURRENT_STREAMS_SQL,
+    jobs.listening_cube: reports_sql.LISTENING_CUBE_SQL,
+    jobs.artist_payouts: reports_sql.ARTIST_PAYOUTS_SQL,
+    jobs.play_mart: reports_sql.PLAY_MART_SQL,
 }
 
 
@@ -66,7 +70,8 @@ def test_job_matches_sql(spark, sf001, con, job):
 
 
 @pytest.mark.parametrize("job", [jobs.songplay_fact, jobs.users_dim, jobs.inactivity_sessions,
-                                 jobs.user_level_history, jobs.song_feedback],
+                                 jobs.user_level_history, jobs.song_feedback, jobs.concurrent_streams,
+                                 jobs.listening_cube, jobs.artist_payouts, jobs.play_mart],
                          ids=lambda f: f.__name__)
 def test_job_matches_sql_on_odd_rows(spark, job):
     import os
