@@ -79,18 +79,19 @@ class ForcedBoundaryCodec:
                 stop = min(end, int(cuts[nth])) if nth < len(cuts) else end
                 ids += self._merge(raw[start:stop].decode())
                 start = stop
-            out.append(np.array(ids, "<u4").tobytes())
+            out.append(b"".join(ids))
         return out
 
-    def _merge(self, text: str) -> list[int]:
+    def _merge(self, text: str) -> list[bytes]:
+        merged = lambda part: self.merger.encode_to_numpy(part, allowed_special="all").astype("<u4", copy=False).tobytes()
         ids, start = [], 0
         for run in LONG_BLANKS.finditer(text) if len(text) >= 20000 else ():
             # The last blank of a run belongs to what follows it, unless that is a special token.
             end = run.end() - (run.end() < len(text) and not text.startswith(self.special, run.end()))
-            ids += self.merger.encode(text[start:run.start()], allowed_special="all")
-            ids += self.merger._encode_single_piece(text[run.start():end])
+            ids.append(merged(text[start:run.start()]))
+            ids.append(np.array(self.merger._encode_single_piece(text[run.start():end]), "<u4").tobytes())
             start = end
-        return ids + self.merger.encode(text[start:], allowed_special="all")
+        return [*ids, merged(text[start:])]
 
     def decode(self, ids: bytes) -> str:
         """The text of the ids, special tokens included; broken UTF-8 becomes U+FFFD."""
