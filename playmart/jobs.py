@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.plans import (activity, audits, colisten, daily, erasure, estimates, incremental, layouts, log_audits,
-                            pipeline, radio, reports, star, upserts)
+                            pipeline, radio, reports, star, upserts, versions)
 from playmart.session import new_scratch_dir
 from playmart.sources import ingest, store
 from playmart.sources.tables import read_parquet_table
@@ -464,6 +464,31 @@ def incremental_catalog_load(spark: SparkSession, folder: str, namespace: str |
     return incremental.append_catalog_batch(spark, _with_star(spark, folder, namespace), _song_files(spark, folder))
 
 
+def retract_log_delivery(spark: SparkSession, folder: str, namespace: str | None = None,
+                         delivery_date: _dt.date = _dt.date(2026, 1, 29)) -> DataFrame:
+    """Take back the log files delivered on one day; a new namespace first loads the whole raw log batch."""
+    ns = _with_star(spark, folder, namespace)
+    if "loaded_files" not in store.current_locations(spark, ns):
+        incremental.append_log_batch(spark, ns, _log_lines(spark, folder), _jsonpaths(spark, folder))
+    return incremental.retract_delivery(spark, ns, delivery_date)
+
+
+def compare_star_versions(spark: SparkSession, folder: str, old: str | None = None, new: str | None = None) -> DataFrame:
+    """Compare the star tables of two namespaces. By default the old one is built from the staged tables, and
+    the new one from these and the accepted records of the raw files."""
+    old = _with_star(spark, folder, old)
+    if new is None:
+        new, run_id, locs = new_scratch_dir(spark, "ns"), store.new_run_id(), {}
+        batches = {"stage_events": _load_batch_events(spark, folder), "stage_songs": _load_batch_songs(spark, folder)}
+        for name, (rows, _) in batches.items():
+            locs[name] = [f"{folder.rstrip('/')}/{name}.parquet", store.run_folder(new, run_id, name)]
+            rows.write.mode("errorifexists").parquet(locs[name][1])
+        locs["load_rejects"] = store.run_folder(new, run_id, "load_rejects")
+        batches["stage_events"][1].unionByName(batches["stage_songs"][1]).write.mode("errorifexists").parquet(locs["load_rejects"])
+        store.publish(spark, new, run_id, locs)
+    return versions.compare(spark, old, _with_star(spark, folder, new), new_scratch_dir(spark, "differences"))
+
+
 def erase_cancelled_users(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
     """Erase the users who cancelled from every stored table."""
     return erasure.erase_users(spark, _with_star(spark, folder, namespace))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.plans import activity, daily
-from playmart.sources import store
+from playmart.plans import activity, daily, incremental
+from playmart.sources import parts, store
 
 #: Stored tables that name users, with the column that does.
 USER_COLUMNS = {"stage_events": "se_userId", "songplay": "p_user_id", "users": "u_user_id", "user_state": "u_user_id"}
@@ -40,6 +40,9 @@ def erase_users(spark: SparkSession, namespace: str, users: DataFrame | None = N
     locs = {}
 
     def replace(name: str, rows: DataFrame) -> None:
+        if "part" in rows.columns:
+            locs[name] = parts.write(rows, F.col("part"), at(name))
+            return
         rows.write.mode("errorifexists").parquet(at(name))
         locs[name] = [at(name)]
 
@@ -47,10 +50,14 @@ def erase_users(spark: SparkSession, namespace: str, users: DataFrame | None = N
         for table, column in USER_COLUMNS.items():
             if current.get(table):
                 rows = store.read_current(spark, namespace, table)
+                if table in ("stage_events", "songplay"):  # they keep telling the delivery of each row
+                    rows = rows.withColumn("part", parts.of_stored(incremental.UNDATED))
                 replace(table, rows.join(gone, rows[column] == gone.user_id, "left_anti"))
         for table, text in (("quarantine", "record"), ("load_rejects", "raw")):
             if current.get(table):
                 rows = store.read_current(spark, namespace, table)
+                if table == "quarantine":
+                    rows = rows.withColumn("part", parts.of_stored(incremental.UNDATED))
                 user = F.regexp_extract(text, RECORD_USER, 1).try_cast("int")
                 replace(table, rows.join(gone, user == gone.user_id, "left_anti"))
         if current.get("daily_plays"):

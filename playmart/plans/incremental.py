@@ -8,16 +8,30 @@ does the whole step once.
 
 New catalog records can explain plays that were staged long before. Only songs whose artist name or
 title is new are joined to the staged log, so the work follows the batch, not the catalog.
+
+Staged events, plays and refused records lie in one part per delivery, the day in the path of their
+log file. A faulty delivery is taken back by leaving its parts out of the tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.plans import star, upserts
-from playmart.sources import ingest, store
+from playmart.sources import ingest, parts, store
+
+#: The part of rows that came without a log file, or from one outside a day's folder.
+UNDATED = "undated"
+
+
+def delivery_of(file_path: str) -> Column:
+    """The day of the folder ``YYYY/MM/DD`` that a log file lies in."""
+    day = F.regexp_extract(file_path, r"(?:^|/)(\d{4}/\d{2}/\d{2})/[^/]+$", 1)
+    return F.when(day == "", UNDATED).otherwise(F.replace(day, F.lit("/"), F.lit("-")))
 
 
 def append_log_batch(spark: SparkSession, namespace: str, lines: DataFrame, jsonpaths) -> DataFrame:
@@ -35,20 +49,19 @@ def append_log_batch(spark: SparkSession, namespace: str, lines: DataFrame, json
     run_id = store.new_run_id()
     parsed = ingest.parse_log_lines(new_lines, jsonpaths)
     events, rejects = ingest.split_loaded(parsed, schemas.STAGE_EVENTS.schema, "log",
-                                          ["file_path", "line_no"], "line")
-    ev_loc = store.run_folder(namespace, run_id, "stage_events")
-    events.write.mode("errorifexists").parquet(ev_loc)
-    new_events = spark.read.parquet(ev_loc)
+                                          ["file_path", "line_no"], "line", ["file_path"])
+    ev_locs = parts.write(events.withColumn("part", delivery_of("file_path")).drop("file_path"), F.col("part"),
+                          store.run_folder(namespace, run_id, "stage_events"))
+    new_events = spark.read.parquet(*ev_locs)
     catalog = upserts.current_song_records(spark, namespace)
     plays = store.read_current(spark, namespace, "songplay")
     top = plays.agg(F.max("p_songplay_id")).first()[0] or 0
-    new_plays, play_rej = star.build_plays(new_events, catalog, seed=top + 1)
+    new_plays, play_rej = star.build_plays(new_events.withColumn("part", parts.of_stored(UNDATED)), catalog, seed=top + 1, carry=("part",))
     locs = {}
-    locs["stage_events"] = current["stage_events"] + [ev_loc]
-    fact_loc = store.run_folder(namespace, run_id, "songplay")
-    new_plays.write.mode("errorifexists").parquet(fact_loc)
-    locs["songplay"] = current["songplay"] + [fact_loc]
-    written = spark.read.parquet(fact_loc)
+    locs["stage_events"] = current["stage_events"] + ev_locs
+    fact_locs = parts.write(new_plays, F.col("part"), store.run_folder(namespace, run_id, "songplay"), ["p_songplay_id"])
+    locs["songplay"] = current["songplay"] + fact_locs
+    written = spark.read.parquet(*fact_locs)
     new_times = star.build_time(written).join(
         store.read_current(spark, namespace, "time_table").select("t_start_time"),
         "t_start_time", "left_anti")
@@ -56,16 +69,57 @@ def append_log_batch(spark: SparkSession, namespace: str, lines: DataFrame, json
     new_times.write.mode("errorifexists").parquet(t_loc)
     locs["time_table"] = current["time_table"] + [t_loc]
     locs |= upserts.merge_users(spark, namespace, run_id, new_events)
-    q_loc = store.run_folder(namespace, run_id, "quarantine")
-    (rejects.select(F.lit("stage_events").alias("table_name"), F.col("reason"),
-                    F.to_json(F.struct("file_path", "line_no", "column_name", "raw")).alias("record"))
-     .unionByName(play_rej).write.mode("errorifexists").parquet(q_loc))
-    locs["quarantine"] = current.get("quarantine", []) + [q_loc]
+    refused = rejects.select(F.lit("stage_events").alias("table_name"), F.col("reason"),
+                             F.to_json(F.struct("file_path", "line_no", "column_name", "raw")).alias("record"),
+                             delivery_of("file_path").alias("part")).unionByName(play_rej)
+    locs["quarantine"] = current.get("quarantine", []) + parts.write(refused, F.col("part"), store.run_folder(namespace, run_id, "quarantine"))
     f_loc = store.run_folder(namespace, run_id, "loaded_files")
     new_lines.select("file_path").distinct().write.mode("errorifexists").parquet(f_loc)
     locs["loaded_files"] = loaded_locs + [f_loc]
     store.publish(spark, namespace, run_id, locs)
-    return spark.read.parquet(fact_loc)
+    return written
+
+
+def retract_delivery(spark: SparkSession, namespace: str, day: _dt.date) -> DataFrame:
+    """Take back all log files delivered on ``day``, as if they had never been loaded.
+
+    Their events, plays and refused lines leave the stored tables, users fall back to their latest
+    remaining event, and start times without plays go. Other plays keep their ids. The files count as
+    not loaded, so a corrected delivery can follow. The daily summary is loaded on its own and stays.
+    All tables are published together: a stopped run changed nothing, and one more finds nothing to do.
+    Raises ValueError if the plays were rebuilt since the delivery, as they no longer tell their files.
+
+    Returns table_name, rows_before, rows_removed, rows_changed and rows_after.
+    """
+    run_id, current = store.new_run_id(), store.current_locations(spark, namespace)
+    tables = ("stage_events", "songplay", "users", "time_table")
+    count = lambda locations: spark.read.parquet(*locations).count()
+    before, locs, changed_users = {t: count(current[t]) for t in tables}, {}, 0
+    loaded = _stored_or_empty(spark, current.get("loaded_files"), "file_path string")
+    if not loaded.where(delivery_of("file_path") == str(day)).isEmpty():
+        gone = {}
+        for table in ("stage_events", "songplay", "quarantine"):
+            gone[table], locs[table] = parts.split(current[table], {str(day)})
+        runs = lambda locations: {loc.split("/runs/")[1].split("/")[0] for loc in locations if "/runs/" in loc}
+        if not runs(gone["stage_events"]) <= runs(current["songplay"]):
+            raise ValueError(f"plays were rebuilt since the delivery of {day}: they don't tell which files they came from")
+        if gone["stage_events"]:
+            users = spark.read.parquet(*gone["stage_events"]).select("se_userId").where("se_userId is not null").distinct()
+            merged, changed_users = upserts.restore_users(spark, namespace, run_id, users, spark.read.parquet(*locs["stage_events"]))
+            locs |= merged
+        if gone["songplay"]:
+            start = F.col("p_start_time").alias("t_start_time")
+            unused = spark.read.parquet(*gone["songplay"]).select(start).distinct().join(
+                spark.read.parquet(*locs["songplay"]).select(start), "t_start_time", "left_anti")
+            times = spark.read.parquet(*current["time_table"])
+            locs["time_table"] = [store.run_folder(namespace, run_id, "time_table")]
+            times.join(unused, "t_start_time", "left_anti").select(times.columns).write.mode("errorifexists").parquet(*locs["time_table"])
+        locs["loaded_files"] = [store.run_folder(namespace, run_id, "loaded_files")]
+        loaded.where(delivery_of("file_path") != str(day)).write.mode("errorifexists").parquet(*locs["loaded_files"])
+        store.publish(spark, namespace, run_id, locs)
+    after = {t: count(locs[t]) if t in locs else before[t] for t in tables}
+    rows = [(t, before[t], before[t] - after[t], changed_users if t == "users" else 0, after[t]) for t in tables]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_changed bigint, rows_after bigint")
 
 
 def _stored_or_empty(spark: SparkSession, locations: list[str] | None, schema: str) -> DataFrame:
@@ -102,12 +156,15 @@ def append_catalog_batch(spark: SparkSession, namespace: str, files: DataFrame)
         locs |= merged | artists
         plays, play_rejects = _newly_matched(spark, current, before, star.choose_song_records(batch)[0], append, run_id,
                                              (store.read_current(spark, namespace, "songplay").agg(F.max("p_songplay_id")).first()[0] or 0) + 1)
-        written = append("songplay", plays)
+        fact_locs = parts.write(plays, F.col("part"), at("songplay"), ["p_songplay_id"])
+        locs["songplay"] = [*current["songplay"], *fact_locs]
+        written = spark.read.parquet(*fact_locs)
         times = append("time_table", star.build_time(written).join(
             store.read_current(spark, namespace, "time_table").select("t_start_time"), "t_start_time", "left_anti"))
         changes |= {"songplay": (written.count(), 0), "time_table": (times.count(), 0)}
         refused = rejects.select(F.lit("stage_songs").alias("table_name"), "reason", F.to_json(F.struct("file_path", "column_name", "raw")).alias("record"))
-        append("quarantine", refused.unionByName(play_rejects))
+        refused = refused.withColumn("part", F.lit(UNDATED)).unionByName(play_rejects)
+        locs["quarantine"] = [*current.get("quarantine", []), *parts.write(refused, F.col("part"), at("quarantine"))]
         append("loaded_catalog_files", new_files.select("file_path").distinct())
         store.publish(spark, namespace, run_id, locs)
     rows = [(t, *changes[t], store.read_current(spark, namespace, t).count()) for t in tables]
@@ -126,6 +183,6 @@ def _newly_matched(spark: SparkSession, current: dict[str, list[str]], before: D
     append("song_names", renamed.where("_before is not null").select("ss_song_id", "_before.*", F.lit(run_id).alias("until")))
     # Run ids grow with time, and the folder of a staged event names the run that staged it.
     events = spark.read.schema(schemas.STAGE_EVENTS.schema).parquet(*current["stage_events"]).withColumn(
-        "_staged", F.regexp_extract(F.col("_metadata.file_path"), r"/runs/([^/]+)/", 1))
-    matches = star.match_events(events, renamed.join(again, ["ss_song_id", *name], "left"), ("_staged", "_until"))
-    return star.split_plays(star.fact_columns(matches.where("_until is null or _staged > _until")), seed=seed)
+        "_staged", F.regexp_extract(F.col("_metadata.file_path"), r"/runs/([^/]+)/", 1)).withColumn("part", parts.of_stored(UNDATED))
+    matches = star.match_events(events, renamed.join(again, ["ss_song_id", *name], "left"), ("_staged", "_until", "part"))
+    return star.split_plays(star.fact_columns(matches.where("_until is null or _staged > _until"), carry=("part",)), seed=seed, carry=("part",))

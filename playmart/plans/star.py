@@ -99,13 +99,13 @@ def match_events(stage_events: DataFrame, catalog: DataFrame, carry: tuple[str,
 
 
 def play_candidates(stage_events: DataFrame, stage_songs: DataFrame, unique: bool = True,
-                    load_time: _dt.datetime | None = None) -> DataFrame:
+                    load_time: _dt.datetime | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """All event-to-song matches in fact columns, before any row is set aside."""
     catalog = choose_song_records(stage_songs, unique)[0] if unique else stage_songs
-    return fact_columns(match_events(stage_events, catalog), load_time)
+    return fact_columns(match_events(stage_events, catalog, carry), load_time, carry)
 
 
-def fact_columns(matches: DataFrame, load_time: _dt.datetime | None = None) -> DataFrame:
+def fact_columns(matches: DataFrame, load_time: _dt.datetime | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Matches of events and songs in fact columns, with what orders and audits them."""
     start = (F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz") if load_time is not None
              else from_epoch_millis("se_ts"))
@@ -114,23 +114,23 @@ def fact_columns(matches: DataFrame, load_time: _dt.datetime | None = None) -> D
         F.col("se_level").alias("p_level"), F.col("ss_song_id").alias("p_song_id"),
         F.col("ss_artist_id").alias("p_artist_id"), F.col("se_sessionId").alias("p_session_id"),
         F.col("se_location").alias("p_location"), F.col("se_userAgent").alias("p_user_agent"),
-        "se_ts", "se_itemInSession", "se_length", "ss_duration")
+        "se_ts", "se_itemInSession", "se_length", "ss_duration", *carry)
 
 
 def build_plays(stage_events: DataFrame, stage_songs: DataFrame,
                 load_time: _dt.datetime | None = None, unique: bool = True, seed: int = 1,
-                with_ids: bool = True) -> tuple[DataFrame, DataFrame]:
+                with_ids: bool = True, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """The play fact: matched events with dense ids 1..N in time order.
 
     Without ``load_time`` the start time is the event time and events lacking it are set
     aside; with it every play carries that one time. ``with_ids=False`` skips numbering for
-    consumers that only count rows.
+    consumers that only count rows. Plays and rejects keep the event columns named by ``carry``.
     """
-    return split_plays(play_candidates(stage_events, stage_songs, unique, load_time), load_time, seed, with_ids)
+    return split_plays(play_candidates(stage_events, stage_songs, unique, load_time, carry), load_time, seed, with_ids, carry)
 
 
 def split_plays(cand: DataFrame, load_time: _dt.datetime | None = None, seed: int = 1,
-                with_ids: bool = True) -> tuple[DataFrame, DataFrame]:
+                with_ids: bool = True, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Candidates with every required column as numbered plays, and the others with a reason."""
     required = ["p_user_id", "p_session_id", "p_song_id", "p_artist_id"]
     if load_time is None:
@@ -139,11 +139,11 @@ def split_plays(cand: DataFrame, load_time: _dt.datetime | None = None, seed: in
     cols = [c for c in schemas.SONGPLAY.columns if c != "p_songplay_id"]
     if with_ids:
         ok = with_sequence(ok, "p_songplay_id", nulls_last(PLAY_ORDER), seed=seed)
-        ok = ok.select("p_songplay_id", *cols)
+        ok = ok.select("p_songplay_id", *cols, *carry)
     else:
-        ok = ok.select(*cols)
+        ok = ok.select(*cols, *carry)
     rej = rej.select(F.lit("songplay").alias("table_name"), F.col("reject_reason").alias("reason"),
-                     F.to_json(F.struct(*cols, "se_itemInSession")).alias("record"))
+                     F.to_json(F.struct(*cols, "se_itemInSession")).alias("record"), *carry)
     return ok, rej
 
 

@@ -48,6 +48,24 @@ def merge_users(spark: SparkSession, namespace: str, run_id: str, batch_events:
     merge = parts.KeyedMerge(spark, current.get("user_state", []), "u_user_id", batch)
     old = user_state(store.read_current(spark, namespace, "stage_events")) if merge.whole else merge.old
     rows = keep_first(old.select(USER_STATE_COLUMNS).unionByName(batch.select(USER_STATE_COLUMNS)), ["u_user_id"], star.latest_event_order())
+    return _store_users(spark, namespace, run_id, merge, rows)
+
+
+def restore_users(spark: SparkSession, namespace: str, run_id: str, users: DataFrame, events: DataFrame) -> tuple[dict[str, list[str]], int]:
+    """Users and their state after events of ``users`` (se_userId) were taken away and ``events`` remain: each
+    of them takes the latest remaining one, or goes. Also returns how many stay with another value."""
+    current = store.current_locations(spark, namespace)
+    ids = users.select(F.col("se_userId").alias("u_user_id"))
+    merge = parts.KeyedMerge(spark, current.get("user_state", []), "u_user_id", ids)
+    rows = state = user_state(events if merge.whole else events.join(users, "se_userId", "left_semi"))
+    if not merge.whole:
+        rows = merge.old.join(ids, "u_user_id", "left_anti").select(USER_STATE_COLUMNS).unionByName(state.select(USER_STATE_COLUMNS))
+    changed = _changes(store.read_current(spark, namespace, "users"), state.drop("_ts", "_sess", "_item"), "u_user_id")[1]
+    return _store_users(spark, namespace, run_id, merge, rows), changed
+
+
+def _store_users(spark: SparkSession, namespace: str, run_id: str, merge: parts.KeyedMerge, rows: DataFrame) -> dict[str, list[str]]:
+    current = store.current_locations(spark, namespace)
     state, written = merge.store(rows, "u_user_id", store.run_folder(namespace, run_id, "user_state"), current.get("user_state", []))
     users = spark.read.parquet(*written).drop("_ts", "_sess", "_item")
     return {"user_state": state,

@@ -208,16 +208,18 @@ def parse_song_documents(files: DataFrame, schema: T.StructType | None = None,
 
 
 def split_loaded(parsed: DataFrame, schema: T.StructType, source: str,
-                 position_cols: Sequence[str], text_col: str) -> tuple[DataFrame, DataFrame]:
+                 position_cols: Sequence[str], text_col: str, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Accepted rows in ``schema`` and refused records with their reason and raw text.
 
+    ``carry`` names further columns that accepted rows keep.
+
     The parsed records are checkpointed once (in the session's shared checkpoint folder)
     and both outputs read that copy: every record is parsed a single time, and the
     status filter is a cheap column test instead of a second pass over the typing plan.
     """
     ensure_checkpoint_dir(parsed.sparkSession)
     parsed = parsed.checkpoint(eager=True)
-    accepted = parsed.filter(F.col("status") == "ok").select(*schema.fieldNames())
+    accepted = parsed.filter(F.col("status") == "ok").select(*schema.fieldNames(), *carry)
     line_no = (F.col("line_no").cast("int") if "line_no" in position_cols
                else F.lit(None).cast("int"))
     rejects = parsed.filter(F.col("status").isin("malformed", "bad_value")).select(

@@ -1,6 +1,6 @@
 """Tables stored in parts, of which a merge rewrites only those it touches.
 
-A part is a folder: the rows of one hash bucket of a key, or of one day. A published table names the
+A part is a folder: the rows of one hash bucket of a key, of one day, or of one day's delivery. A published table names the
 folders of all its parts, so a new version lists the untouched folders again and adds new ones for the
 rest. Untouched files are neither read nor written.
 """
@@ -21,14 +21,20 @@ def bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def of_stored(default: str) -> Column:
+    """The part that a row just read from a stored table lies in, or ``default``."""
+    part = F.regexp_extract(F.col("_metadata.file_path"), "/part=([^/]+)/", 1)
+    return F.when(part == "", default).otherwise(part)
+
+
 def write(rows: DataFrame, part: Column, folder: str, sort: Sequence[str] = ()) -> list[str]:
     """Write ``rows`` below the new ``folder``, one folder per value of ``part``; returns the folders.
 
     A large part is written by several tasks, and small ones share a task. The first folder returned
-    holds no rows, so that a table without any part can be read too.
+    holds no rows, so that a table without any part can be read too. A column named ``part`` isn't stored.
     """
     spark = rows.sparkSession
-    spark.createDataFrame([], rows.schema).write.mode("errorifexists").parquet(f"{folder}/none")
+    spark.createDataFrame([], rows.drop("part").schema).write.mode("errorifexists").parquet(f"{folder}/none")
     (rows.withColumn("part", part).hint("rebalance", "part").sortWithinPartitions("part", *sort)
      .write.mode("errorifexists").partitionBy("part").parquet(f"{folder}/parts"))
     written = spark.read.schema("part string").parquet(f"{folder}/parts").distinct().collect()  # a row per part
