@@ -27,7 +27,11 @@ HOUR_MS = 3_600_000
 
 def parsed_log_stream(spark: SparkSession, root: str, jsonpaths,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed log records of files as they arrive under ``root`` (see ``ingest.parse_records``)."""
+    """Typed log records of files as they arrive under ``root`` (see ``ingest.parse_records``).
+
+    Records leave as rows of a generator. Filters then test its plain columns; pushed into the typing
+    expressions instead, several of them at once grow the plan until the driver runs out of memory.
+    """
     reader = (spark.readStream.format("text").option("wholetext", "true")
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
@@ -35,7 +39,8 @@ def parsed_log_stream(spark: SparkSession, root: str, jsonpaths,
     files = reader.load(root).select(
         ingest._relative(F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("value").alias("body"))
-    return ingest.parse_log_lines(ingest.file_lines(files), jsonpaths)
+    typed = ingest.parse_log_lines(ingest.file_lines(files), jsonpaths)
+    return typed.select(F.inline(F.array(F.struct(*typed.columns))))
 
 
 def _run(query_builder, checkpoint: str) -> None:
