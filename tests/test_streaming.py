@@ -49,3 +49,10 @@ def test_stream_hourly_counts_and_dedupe(spark):
     assert len(rows) == 3
     assert {(r.first_file, r.first_line) for r in rows} == {
         ("log_data/2026/01/25/a.json", 1), ("log_data/2026/01/26/b.json", 1), ("log_data/2026/01/26/b.json", 2)}
+
+
+def test_stream_top_songs_hourly(spark):
+    root = tempfile.mkdtemp(prefix="logs-")
+    _write(root)
+    top = log_stream.top_songs_hourly_stream(spark, root, PATHS, tempfile.mkdtemp(), tempfile.mkdtemp())
+    assert sorted((r["rank"], r.artist, r.song, r.plays) for r in top.collect()) == [(1, "X", "Y", 2), (1, "X", "Z", 1)]
