@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.graph import co_membership_pagerank, connected_components
+from playmart.session import new_scratch_dir
+
+#: So many of the most played artists are compared with all others before the rest is.
+HUBS = 16
 
 
 def song_cooccurrence(plays: DataFrame, min_sessions: int = 5) -> DataFrame:
@@ -39,22 +43,10 @@ def next_song_transitions(plays: DataFrame) -> DataFrame:
                           / F.sum("transitions").over(Window.partitionBy("from_song_id")))
 
 
-def artist_listener_edges(plays: DataFrame, min_users: int = 1) -> DataFrame:
-    """Undirected artist pairs (a < b) with the number of distinct users who played both.
-
-    Artists with fewer than ``min_users`` listeners cannot carry an edge of that weight
-    and are dropped before pairs are formed.
-    """
-    ua = plays.select("p_user_id", "p_artist_id").filter(
-        F.col("p_user_id").isNotNull() & F.col("p_artist_id").isNotNull()).distinct()
-    if min_users > 1:
-        keep = (ua.groupBy("p_artist_id").agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") >= min_users).select("p_artist_id"))
-        ua = ua.join(keep, "p_artist_id", "left_semi")
-    a = ua.select("p_user_id", F.col("p_artist_id").alias("a"))
-    b = ua.select("p_user_id", F.col("p_artist_id").alias("b"))
-    return (a.join(b, "p_user_id").filter(F.col("a") < F.col("b"))
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("w")))
+def _shared_listeners(some: DataFrame, listened: DataFrame, m: int) -> DataFrame:
+    """Pairs of an artist of ``some`` and any other with at least ``m`` listeners in common."""
+    return (some.withColumnRenamed("artist", "src").join(listened.withColumnRenamed("artist", "dst"), "listener")
+            .filter("src != dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")).filter(F.col("w") >= m).select("src", "dst"))
 
 
 def artist_colisten_rank(plays: DataFrame, tol: float = 1e-10) -> DataFrame:
@@ -66,10 +58,28 @@ def artist_colisten_rank(plays: DataFrame, tol: float = 1e-10) -> DataFrame:
 
 
 def artist_communities(plays: DataFrame, m: int = 3) -> DataFrame:
-    vertices = plays.select(F.col("p_artist_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
-    e = artist_listener_edges(plays, m).filter(F.col("w") >= m).select(
-        F.col("a").alias("src"), F.col("b").alias("dst"))
-    comp = connected_components(vertices, e)
+    """Connected components of the artists, linked where at least ``m`` listeners played both.
+
+    Two artists that are connected already need no link of their own. So the most played artists are
+    compared with all others first. This joins nearly all artists that belong together, and only those
+    outside the largest component found so are then compared with every artist.
+    """
+    spark, path = plays.sparkSession, new_scratch_dir(plays.sparkSession, "communities")
+    (plays.select(F.col("p_user_id").alias("listener"), F.col("p_artist_id").alias("artist")).filter("artist is not null")
+     .distinct().write.parquet(f"{path}/listened"))
+    listened = spark.read.parquet(f"{path}/listened")
+    artists = listened.select(F.col("artist").alias("id")).distinct()
+    # An artist with fewer listeners has no link.
+    popular = listened.groupBy("artist").agg(F.count("listener").alias("n")).filter(F.col("n") >= m)
+    linkable = listened.filter("listener is not null").join(popular, "artist", "left_semi")
+    hubs = popular.orderBy(F.col("n").desc(), "artist").limit(HUBS)
+    _shared_listeners(linkable.join(hubs, "artist", "left_semi"), linkable, m).write.parquet(f"{path}/links/hubs")
+    connected_components(artists, spark.read.parquet(f"{path}/links/hubs")).write.parquet(f"{path}/joined")
+    joined = spark.read.parquet(f"{path}/joined")
+    largest = joined.groupBy("component").count().orderBy(F.col("count").desc(), "component").limit(1)
+    outside = joined.join(largest, "component", "left_anti").select(F.col("id").alias("artist"))
+    _shared_listeners(linkable.join(outside, "artist", "left_semi"), linkable, m).write.parquet(f"{path}/links/others")
+    links = spark.read.parquet(f"{path}/links/hubs", f"{path}/links/others")
     size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return comp.select(F.col("id").alias("p_artist_id"), "component",
-                       size.cast("bigint").alias("component_size"))
+    return connected_components(artists, links).select(
+        F.col("id").alias("p_artist_id"), "component", size.cast("bigint").alias("component_size"))

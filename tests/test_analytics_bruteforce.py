@@ -175,3 +175,17 @@ def test_feedback_goes_to_the_play_that_had_started(spark):
     events = spark.createDataFrame(rows, "se_userId int, se_sessionId int, se_itemInSession int, se_page string, se_ts long,"
                                          " se_artist string, se_song string")
     assert {tuple(r) for r in activity.song_feedback(events).collect()} == {("X", "A", 1, 0, 0), ("X", "Z", 0, 1, 1)}
+
+
+def test_communities_apart_from_the_most_played_artists(spark, monkeypatch):
+    monkeypatch.setattr(colisten, "HUBS", 1)
+    # made-up plays: the hit h, its circle, two artists of one other circle, a chain, and artists alone
+    circles = [("h", "a", 5), ("h", "b", 3), ("b", "c", 3), ("x", "w", 3), ("p", "q", 4), ("q", "r", 3), ("r", "s", 2)]
+    plays, user = [(None, "h"), (None, "x"), (None, None), (None, "t")], 0
+    for one, other, listeners in circles:
+        for user in range(user + 1, user + 1 + listeners):
+            plays += [(user, one), (user, other), (user, one)]
+    found = colisten.artist_communities(spark.createDataFrame(plays, "p_user_id int, p_artist_id string"))
+    assert {r.p_artist_id: (r.component, r.component_size) for r in found.collect()} == {
+        "h": ("a", 4), "a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "x": ("w", 2), "w": ("w", 2),
+        "p": ("p", 3), "q": ("p", 3), "r": ("p", 3), "s": ("s", 1), "t": ("t", 1)}
