@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import jobs
-from playmart.plans import activity, colisten, estimates, star
+from playmart.plans import activity, colisten, estimates, layouts, star
 
 
 @pytest.fixture(scope="module")
@@ -189,3 +189,11 @@ def test_communities_apart_from_the_most_played_artists(spark, monkeypatch):
     assert {r.p_artist_id: (r.component, r.component_size) for r in found.collect()} == {
         "h": ("a", 4), "a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "x": ("w", 2), "w": ("w", 2),
         "p": ("p", 3), "q": ("p", 3), "r": ("p", 3), "s": ("s", 1), "t": ("t", 1)}
+
+
+def test_partitioned_songs_are_written_by_several_tasks(spark, tmp_path):
+    songs = spark.createDataFrame([(f"S{i}", "T", f"A{i}", 2000 + i % 3, 1.0) for i in range(40)],
+                                  "s_song_id string, s_title string, s_artist_id string, s_year int, s_duration double")
+    written = layouts.write_partitioned(spark, {"songs": songs, "users": songs.limit(0)}, str(tmp_path))
+    assert sorted(map(tuple, written.collect())) == [("songs", 40, 40), ("users", 0, 1)]
+    assert len({f.name.split("-")[1] for f in tmp_path.glob("songs/*/*/*.parquet")}) > 1
