@@ -44,9 +44,11 @@ def co_membership_pagerank(incidence: DataFrame, damping: float = 0.85, tol: flo
             F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         base = (1.0 - damping) / n + damping * dangling / n
         x = state.filter(F.col("_W") > 0).select("id", (F.col("rank") / F.col("_W")).alias("_x"))
+        # Merge joins: broadcasts would send the state through the driver in every iteration.
+        x = x.hint("merge")
         group_sum = inc.join(x, "id").groupBy("group").agg(F.sum("_x").alias("_S"))
-        inflow = inc.join(group_sum, "group").groupBy("id").agg(F.sum("_S").alias("_in"))
-        new = (state.join(inflow, "id", "left").join(x, "id", "left").select(
+        inflow = inc.join(group_sum.hint("merge"), "group").groupBy("id").agg(F.sum("_S").alias("_in"))
+        new = (state.join(inflow.hint("merge"), "id", "left").join(x, "id", "left").select(
             "id", "_W", "_groups",
             (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0))
                                              - F.col("_groups") * F.coalesce("_x", F.lit(0.0))))

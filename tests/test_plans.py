@@ -1,6 +1,7 @@
 """Physical plans: no Python in the hot path, pushed filters, map-side limits, top-k."""
 
 from playmart import jobs
+from playmart.operators.graph import co_membership_pagerank
 
 
 def _plan(df) -> str:
@@ -24,3 +25,10 @@ def test_dimension_choice_limits_before_shuffle(spark, sf001):
 def test_scan_prunes_columns(spark, sf001):
     plan = _plan(jobs.users_dim(spark, sf001))
     assert "se_userAgent" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_rank_iterations_send_no_state_through_the_driver(spark):
+    members = spark.createDataFrame([(g, f"a{(g * i) % 7}") for g in range(9) for i in range(4)], "`group` int, id string")
+    ranks = co_membership_pagerank(members, tol=10.0, checkpoint_every=1000)
+    plan = ranks._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
