@@ -132,21 +132,24 @@ def hourly_plays_stream(spark: SparkSession, root: str, jsonpaths, out: str, che
                       "plays", "listeners")
 
 
-def top_songs_hourly_stream(spark: SparkSession, root: str, jsonpaths, out: str, checkpoint: str,
-                            k: int = 3, late_days: int = 14) -> DataFrame:
-    """Top ``k`` (artist, song) pairs per event-time hour over the stream."""
-    ev = _accepted(parsed_log_stream(spark, root, jsonpaths)).filter(
-        (F.col("se_page") == "NextSong") & F.col("se_ts").isNotNull()
-        & F.col("se_artist").isNotNull() & F.col("se_song").isNotNull())
-    ev = ev.withColumn("hour_ms", F.floor(F.col("se_ts") / HOUR_MS) * HOUR_MS).withColumn(
-        "event_time", from_epoch_millis("hour_ms").cast("timestamp"))
-    agg = (ev.withWatermark("event_time", f"{late_days} days")
-           .groupBy("event_time", "hour_ms", "se_artist", "se_song").agg(F.count(F.lit(1)).alias("plays")))
-    _run(agg.writeStream.outputMode("update").foreachBatch(_batch_writer(out, "hour_song")), checkpoint)
-    schema = "event_time timestamp, hour_ms long, se_artist string, se_song string, plays long, batch long"
-    latest = latest_per_key(read_batches(spark, out, "hour_song", schema), ["hour_ms", "se_artist", "se_song"])
+def top_songs_hourly_stream(spark: SparkSession, root: str, jsonpaths, out: str, checkpoint: str, k: int = 3) -> DataFrame:
+    """Top ``k`` (artist, song) pairs per event-time hour over the stream, however late records arrive.
+
+    Each batch stores its own counts, which the result adds up, so no state grows with the stream.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()  # typed once; filters then test plain columns
+        plays = _accepted(df).filter((F.col("se_page") == "NextSong") & F.col("se_ts").isNotNull()
+                                     & F.col("se_artist").isNotNull() & F.col("se_song").isNotNull())
+        counts = plays.groupBy((F.floor(F.col("se_ts") / HOUR_MS) * HOUR_MS).alias("hour_ms"), "se_artist", "se_song").agg(
+            F.count(F.lit(1)).alias("plays"))
+        _batch_writer(out, "hour_song")(counts, batch_id)
+        df.unpersist()
+    _run(parsed_log_stream(spark, root, jsonpaths).writeStream.foreachBatch(write), checkpoint)
+    schema = "hour_ms long, se_artist string, se_song string, plays long, batch long"
+    total = read_batches(spark, out, "hour_song", schema).groupBy("hour_ms", "se_artist", "se_song").agg(F.sum("plays").alias("plays"))
     w = Window.partitionBy("hour_ms").orderBy(F.col("plays").desc(), "se_artist", "se_song")
-    top = latest.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    top = total.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return top.select(from_epoch_millis("hour_ms").alias("window_start"), "rank",
                       F.col("se_artist").alias("artist"), F.col("se_song").alias("song"), "plays")
 

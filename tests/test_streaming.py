@@ -56,3 +56,15 @@ def test_stream_top_songs_hourly(spark):
     _write(root)
     top = log_stream.top_songs_hourly_stream(spark, root, PATHS, tempfile.mkdtemp(), tempfile.mkdtemp())
     assert sorted((r["rank"], r.artist, r.song, r.plays) for r in top.collect()) == [(1, "X", "Y", 2), (1, "X", "Z", 1)]
+
+
+def test_stream_top_songs_hourly_counts_records_of_later_batches_however_old(spark):
+    root, out, ck = (tempfile.mkdtemp() for _ in range(3))
+    _write(root)
+    log_stream.top_songs_hourly_stream(spark, root, PATHS, out, ck)
+    # Made-up plays: one more of a song in an hour already counted, and one from 50 days earlier.
+    with open(os.path.join(root, "log_data", "late.json"), "w") as fh:
+        fh.write('{"userId":3,"ts":1769300000001,"page":"NextSong","artist":"X","song":"Y"}\n'
+                 '{"userId":3,"ts":1764980000000,"page":"NextSong","artist":"X","song":"Old"}\n')
+    top = log_stream.top_songs_hourly_stream(spark, root, PATHS, out, ck)
+    assert sorted((r["rank"], r.artist, r.song, r.plays) for r in top.collect()) == [(1, "X", "Old", 1), (1, "X", "Y", 3), (1, "X", "Z", 1)]
