@@ -73,3 +73,18 @@ def test_plays_meet_their_times_without_a_shuffle(spark, sf0001):
     plan = layouts.timed_plays(spark, db)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Exchange" not in plan
     spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_best_scores_of_each_row_are_those_of_a_full_sort():
+    rng = np.random.default_rng(3)
+    for width in (4, 100, 1000):
+        score = rng.integers(0, 40, (30, width)).astype(float)
+        score[rng.random(score.shape) < 0.3] = -np.inf
+        row, column = recommend.best_of_rows(score, 10)
+        assert (column.reshape(30, -1) == np.argsort(-score, axis=1, kind="stable")[:, :10]).all()
+        assert (row == np.repeat(np.arange(30), min(width, 10))).all()
+
+
+def test_blocks_of_songs_are_large_so_that_few_vectors_are_sent():
+    # Vectors sent for each pair of a listener and a song.
+    assert 1 / recommend.LISTENERS + 1 / recommend.SONGS < 1 / 900
