@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.columns import append_columns, quoted, slices
+from playmart.llm.columns import append_columns, free_name, quoted
 
 #: Consecutive words that count as a passage of an item; a shorter item counts as a whole.
 WINDOW_WORDS = 10
@@ -152,12 +152,13 @@ def item_blocks(benchmark: DataFrame, item_id: str, text: str, block_words: int)
 
 def mark(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
          item_text: str = "text", window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS,
-         keep_text: bool = True) -> DataFrame:
+         keep_text: bool = True, rest: str | None = None) -> DataFrame:
     """Adds `n_words`, `hit_spans` (flat array of word starts and ends, merged and ordered) and
     `hit_items` (item ids as strings, ordered) to every document.
 
     Null and empty texts have no words. Items without a word or an id match nothing; items that
-    repeat an id count once. An empty benchmark leaves every document clean.
+    repeat an id count once. An empty benchmark leaves every document clean. With `rest`, a column of
+    that name has the text without its hit passages.
     """
     automata = [SuffixAutomaton(b, window) for b in item_blocks(benchmark, item_id, item_text, block_words)]
     ddl = "n_words bigint, hit_spans array<int>, hit_items array<string>"
@@ -174,16 +175,22 @@ def mark(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str
             return [pa.array(counts, pa.int64()), pa.array(spans, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))]
         return compute
 
-    if len(automata) < 2:
-        return append_columns(docs, text, ddl, compute_with(automata[0] if automata else None), keep_text)
-
     def compute_all(column: pa.Array) -> list[pa.Array]:
         parts = [compute_with(a)(column) for a in automata]
         spans = [merged([p for s in row for p in zip(s[::2], s[1::2])]) for row in zip(*(p[1].to_pylist() for p in parts))]
         items = [sorted(set().union(*row)) for row in zip(*(p[2].to_pylist() for p in parts))]
         return [parts[0][0], pa.array(spans, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))]
 
-    return append_columns(docs, text, ddl, compute_all, keep_text)
+    compute = compute_all if len(automata) > 1 else compute_with(automata[0] if automata else None)
+    if not rest:
+        return append_columns(docs, text, ddl, compute, keep_text)
+
+    def compute_rest(column: pa.Array) -> list[pa.Array]:
+        found = compute(column)
+        own = [cut(t, s) if s else t for t, s in zip(column.to_pylist(), found[1].to_pylist())]
+        return [*found, pa.array(own, pa.string())]
+
+    return append_columns(docs, text, f"{ddl}, {quoted(rest)} string", compute_rest, keep_text)
 
 
 def merged(spans: list[tuple[int, int]]) -> list[int]:
@@ -206,18 +213,10 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
     Texts without such passages, null ones too, stay as they are.
     """
-    marked = mark(docs, benchmark, text, item_id, item_text, window)
-    rest = marked.select(*[c for c in marked.columns if c not in (text, "n_words", "hit_items")], F.col(quoted(text)).alias("__text"))
-
-    def run(batches):
-        for batch in slices(batches):
-            spans, texts = (batch.column(batch.schema.names.index(c)).to_pylist() for c in ("hit_spans", "__text"))
-            own = [cut(t, s) if s else t for t, s in zip(texts, spans)]
-            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in kept], pa.array(own, pa.string())], names=[*kept, text])
-
-    kept = [c for c in rest.columns if c not in ("hit_spans", "__text")]
-    schema = rest.select(*kept, F.col("__text").alias(text)).schema
-    return rest.mapInArrow(run, schema).select(*[c for c in docs.columns if c in schema.names])
+    rest = free_name(docs.columns, "rest")
+    marked = mark(docs, benchmark, text, item_id, item_text, window, keep_text=False, rest=rest)
+    return marked.select(*[F.col(quoted(rest)).alias(text) if c == text else F.col(quoted(c)) for c in docs.columns
+                           if c == text or c.lower() not in ("n_words", "hit_spans", "hit_items")])
 
 
 def cut(text: str, spans: list[int]) -> str:
