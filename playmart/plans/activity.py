@@ -2,7 +2,7 @@
 
 Daily activity, sessions, subscription history, funnels, churn, retention and client
 mix. Where a metric counts each exact repeated log row once, the log is first reduced to
-its distinct rows (a map-side combined aggregation over all columns).
+its distinct rows.
 """
 
 from __future__ import annotations
@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import calendar_parts, from_epoch_millis, iso_week_start, utc_date
 from playmart.functions.text import platform, state_codes
+from playmart.operators.constraints import distinct_rows, gathered
 from playmart.operators.sessions import gap_sessions, previous_position, value_runs
 
 NEXT_SONG = "NextSong"
 
 
-def distinct_rows(stage_events: DataFrame) -> DataFrame:
-    return stage_events.distinct()
-
-
 def _is_play() -> F.Column:
     return F.col("se_page") == NEXT_SONG
 
@@ -35,7 +32,7 @@ def event_time_parts(stage_events: DataFrame) -> DataFrame:
 
 def dedupe_stage_events(stage_events: DataFrame) -> DataFrame:
     """One row per distinct log row (NULLs equal) with ``copies``, its number of occurrences."""
-    return stage_events.groupBy(*stage_events.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return gathered(stage_events).groupBy(*stage_events.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def daily_active_users(stage_events: DataFrame) -> DataFrame:

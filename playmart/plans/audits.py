@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.constraints import null_counts
+from playmart.operators.constraints import gathered, null_counts
 from playmart.plans import star
 
 EVENT_COLUMNS_NOTE = "all staged columns take part in row identity, with NULLs equal"
@@ -37,8 +37,8 @@ def not_null_rejects(stage_events: DataFrame, stage_songs: DataFrame) -> DataFra
 
 
 def _repeated(df: DataFrame, key: str, table: str) -> DataFrame:
-    # Two-level count: first per distinct full row (map-side combined), then per key.
-    per_row = df.filter(F.col(key).isNotNull()).groupBy(*df.columns).agg(
+    # Two-level count: first per distinct full row, then per key.
+    per_row = gathered(df.filter(F.col(key).isNotNull())).groupBy(*df.columns).agg(
         F.count(F.lit(1)).alias("_n"))
     per_key = per_row.groupBy(key).agg(F.sum("_n").cast("bigint").alias("row_count"),
                                        F.count(F.lit(1)).alias("distinct_rows"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import from_epoch_millis
-from playmart.operators.constraints import first_null_column, keep_first
+from playmart.operators.constraints import distinct_rows, first_null_column, keep_first
 from playmart.plans import star
 from playmart.plans.models import _assign, _standardized
 from playmart.sources import store
@@ -50,7 +50,7 @@ def load_plays(spark: SparkSession, namespace: str, radio_plays: DataFrame) -> D
 
 def habits(radio_plays: DataFrame) -> DataFrame:
     """Per listener the number of distinct plays, their mean length and the share that starts before 06:00 UTC."""
-    plays = radio_plays.where("listener_id is not null and played_at is not null and seconds is not null").distinct()
+    plays = distinct_rows(radio_plays.where("listener_id is not null and played_at is not null and seconds is not null"))
     # Sums of decimals don't depend on the order of rows.
     return plays.groupBy("listener_id").agg(
         F.count(F.lit(1)).alias("plays"), (F.sum(F.col("seconds").cast("decimal(28,9)")).cast("double") / F.count(F.lit(1))).alias("mean_seconds"),

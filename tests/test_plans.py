@@ -1,6 +1,7 @@
 """Physical plans: no Python in the hot path, pushed filters, map-side limits, top-k."""
 
 from playmart import jobs
+from playmart.operators.constraints import distinct_rows
 from playmart.operators.graph import co_membership_pagerank
 
 
@@ -32,3 +33,10 @@ def test_rank_iterations_send_no_state_through_the_driver(spark):
     ranks = co_membership_pagerank(members, tol=10.0, checkpoint_every=1000)
     plan = ranks._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_distinct_rows_are_gathered_before_they_are_compared(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, None)], "n int, t string")
+    assert sorted(map(str, distinct_rows(rows).collect())) == sorted(map(str, rows.distinct().collect()))
+    plan = _plan(distinct_rows(rows))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
