@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.llm import frequent
 from playmart.llm.columns import quoted, slices
 from playmart.llm.hashing import mix
 from playmart.session import new_scratch_dir
@@ -29,10 +30,6 @@ from playmart.session import new_scratch_dir
 BLOCK_BYTES = 1 << 20
 #: Bytes that a task holds back for all languages together before it closes their blocks.
 PENDING_BYTES = 32 << 20
-#: Bits of the bitmap of frequent groups (8 MB).
-FILTER_BITS = 1 << 26
-#: Fingerprints that a task counts before it hands them over.
-GROUPS_AT_ONCE = 1 << 21
 #: Stands for the end of a piece; as it parts pieces, no word contains it.
 END = b"."
 #: Lower case for ASCII letters, a blank for the tab, and the end mark for what parts pieces.
@@ -114,30 +111,24 @@ class Block:
         return out
 
     def counted(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct fingerprints, sorted, and how often each occurs."""
+        """Distinct fingerprints and how often each occurs."""
         if self.length > 1:
             return np.unique(self.fingerprints(), return_counts=True)
-        marks = self.extended(self.lang_mark, slice(1, None))
-        order = np.argsort(marks)
-        return marks[order], np.bincount(self.codes, minlength=len(self.words) + 1)[1:][order]
+        return self.extended(self.lang_mark, slice(1, None)), np.bincount(self.codes, minlength=len(self.words) + 1)[1:]
 
-    def kept(self, frequent: np.ndarray) -> pa.RecordBatch:
+    def kept(self, groups: np.ndarray) -> pa.RecordBatch:
         """The block with only the starts whose bit in the bitmap is set, and its phrases counted."""
-        def passes(marks: np.ndarray) -> np.ndarray:
-            place = marks & np.uint64(FILTER_BITS - 1)
-            return (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
         if self.length == 1:
-            spelled = np.flatnonzero(passes(self.extended(self.lang_mark, slice(1, None))))[:, None] + 1
+            spelled = np.flatnonzero(frequent.passes(groups, self.extended(self.lang_mark, slice(1, None))))[:, None] + 1
             counts = np.bincount(self.codes, minlength=len(self.words) + 1)[spelled[:, 0]]
             starts = np.flatnonzero(np.isin(np.arange(len(self.words) + 1), spelled)[self.codes])
         else:
-            starts = self.starts[passes(self.fingerprints())]
-            groups = self.codes[starts].astype(np.int64)
+            starts = self.starts[frequent.passes(groups, self.fingerprints())]
+            own = self.codes[starts].astype(np.int64)
             for i in range(1, self.length):
-                groups = np.unique(groups * (len(self.words) + 1) + self.codes[starts + i], return_inverse=True)[1]
-            first, counts = np.zeros(groups.max(initial=-1) + 1, np.int64), np.bincount(groups)
-            first[groups] = starts
+                own = np.unique(own * (len(self.words) + 1) + self.codes[starts + i], return_inverse=True)[1]
+            first, counts = np.zeros(own.max(initial=-1) + 1, np.int64), np.bincount(own)
+            first[own] = starts
             spelled = self.codes[first[:, None] + np.arange(self.length)]
         words = [b"", *self.words.to_pylist()]
         phrases = [b" ".join([words[c] for c in g]) for g in spelled.tolist()] if self.length > 1 else [words[c] for c in spelled[:, 0].tolist()]
@@ -155,38 +146,7 @@ class Block:
 
 def frequent_groups(level: DataFrame, length: int, least: int) -> np.ndarray:
     """The bitmap of fingerprints that occur at least `least` times as phrases of `length` words."""
-    def run(batches):
-        held, size = [], 0
-        for batch in batches:
-            for i in range(batch.num_rows):
-                held.append(Block(batch, i, length).counted())
-                size += len(held[-1][0])
-                if size > GROUPS_AT_ONCE:
-                    held = [merged(held)]
-                    size = len(held[0][0])
-                    if size > GROUPS_AT_ONCE // 2:
-                        yield from rows(held.pop())
-                        size = 0
-        if held:
-            yield from rows(merged(held))
-
-    def merged(parts):
-        groups, inverse = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-        return groups, np.bincount(inverse, np.concatenate([n for _, n in parts]), len(groups)).astype(np.int64)
-
-    def rows(part):
-        for at in range(0, len(part[0]), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(part[0][at:at + 100_000].view(np.int64)), pa.array(part[1][at:at + 100_000])], names=["fp", "n"])
-
-    groups = level.mapInArrow(run, "fp bigint, n bigint").groupBy("fp").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.col("fp").bitwiseAND(FILTER_BITS - 1)
-    # At most FILTER_BITS / 32768 rows of 4 KB, however many groups there are.
-    parts = (groups.select(F.shiftright(bit, 15).cast("int").alias("part"), bit.bitwiseAND(32767).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, bits in parts:
-        bitmap[part * 4096:(part + 1) * 4096] = np.frombuffer(bits, np.uint8)
-    return bitmap
+    return frequent.bitmap(level, lambda batch: (Block(batch, i, length).counted() for i in range(batch.num_rows)), least)
 
 
 def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", longest: int = 4, least: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -199,12 +159,12 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", longe
     store(occurrences(docs, lang, text), "0")
     for length in range(1, longest + 1):
         level = spark.read.parquet(f"{path}/{length - 1}").select("lang", "words", "codes", "starts")
-        frequent = frequent_groups(level, length, least)
+        groups = frequent_groups(level, length, least)
 
-        def keep(batches, length=length, frequent=frequent):
+        def keep(batches, length=length, groups=groups):
             for batch in batches:
                 for i in range(batch.num_rows):
-                    yield Block(batch, i, length).kept(frequent)
+                    yield Block(batch, i, length).kept(groups)
 
         store(level.mapInArrow(keep, BLOCK), str(length))
         counted = (spark.read.parquet(f"{path}/{length}").select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("x"))

@@ -11,11 +11,12 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pyarrow.fs
 import pytest
 from tokenizers import Tokenizer
 
-from playmart.llm import collocations, resampling, tokenfiles
+from playmart.llm import collocations, frequent, resampling, tokenfiles
 
 
 @pytest.fixture(scope="module")
@@ -151,3 +152,15 @@ def test_collocations_match_brute_force(rows, docs, least, top, block):
 
 def test_collocations_of_an_empty_table(docs):
     assert collocations.mine(docs.limit(0)).count() == 0
+
+
+def test_frequent_fingerprints_take_few_bytes(spark):
+    rng = np.random.default_rng(5)
+    places, n = frequent.add_up(rng.integers(0, 1 << 32, 1 << 20), np.ones(1 << 20, np.int64))
+    assert frequent.packed(places, n, 30).nbytes < 4 * len(places)
+
+    marks = lambda batch: [((batch.column(0).to_numpy() % 1000).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.ones(batch.num_rows, np.int64))]
+    often = np.arange(500, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)  # 6 times each; the others 5 times
+    found = frequent.bitmap(spark.range(0, 5500, 1, 3), marks, 6)
+    assert frequent.passes(found, often).all()
+    assert np.unpackbits(found).sum() == len(np.unique(often & np.uint64(frequent.FILTER_BITS - 1)))
