@@ -7,12 +7,17 @@ distribution is smoothed by the next shorter state's, and the longest suffix sta
 read gives the next byte's probability. Whole words are the last level: a word's count is smoothed
 by its probability in the tree, so a word that was never seen gets the probability of its bytes.
 
-Contexts count from a fixed share of all bytes on, so the tree has at most (DEPTH + 1) /
+Above the words, states reach back over the preceding word, or over the end before a text's first
+word. Every pair that occurs `LEAST_PAIR` times is an entry, so a larger corpus gives a larger model.
+A preceding word is kept as a state by the same test of divergence, and smoothed by the words' own
+probabilities. So its part of a text's score is one term for each time it occurs, and one for each
+of its entries that occurs.
+
+Contexts of bytes count from a fixed share of all bytes on, so the tree has at most (DEPTH + 1) /
 LEAST_SHARE entries whatever the corpus; that bound allows sending it to every task. So do the
 words that make up a fixed share of all tokens, of which there are at most 1 / COMMON_SHARE:
-documents count them on the spot. The counts of all other words have no bound and stay spread over
-the cluster, where documents are joined to them; none of these words is frequent enough to
-weigh on one task.
+documents count them on the spot. Pairs are dealt with alike. The counts of all other words and pairs have no bound and stay spread over
+the cluster, where documents are joined to them; none of these is frequent enough to weigh on one task.
 """
 
 from __future__ import annotations
@@ -25,21 +30,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm import frequent
 from playmart.llm.columns import quoted, slices, text_buffer
-from playmart.llm.hashing import byte_runs, words
+from playmart.llm.hashing import BASE, byte_runs, mix, words
 from playmart.session import new_scratch_dir
 
 DEPTH = 6
 LEAST_SHARE = 2e-6
 #: Evidence in bits, beyond its suffix, from which a context is kept; weight of the shorter state.
 EVIDENCE_BITS, PRIOR = 24.0, 4.0
-#: Share of all tokens from which a word is sent to every task.
-COMMON_SHARE = 1e-5
+#: Share of all tokens from which a word is sent to every task, and that for a pair.
+COMMON_SHARE, COMMON_PAIR_SHARE = 1e-5, 1e-6
+#: Occurrences from which a word is remembered after the one before it.
+LEAST_PAIR = 50
 #: Text handled at once when words are counted, and bytes of words when they are scored.
 TEXT_BYTES, WORD_BYTES = 4 << 20, 1 << 20
 #: What stands before and after every word, and in place of a text's end; neither is in a word.
 EDGE, END = 0x20, 0x0A
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+#: The fingerprint that stands for a text's end among those of words.
+END_NAME = byte_runs(np.array([END], np.uint8)).of(np.array([0]), np.array([1]))[0]
 
 
 def padded(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,6 +189,7 @@ def score_documents(docs: DataFrame, train: Column, key: str = "doc_id", text: s
     def smoothed(count, chance):
         return np.log10((count + weight * 10.0**chance) / (tokens + weight))
 
+    end = float(smoothed(ends, tree.scores(np.array([EDGE, END], np.uint8), np.array([0]))[0]))
     novel = float(np.log10(weight / (tokens + weight)))  # with a word's chance, smoothed(0, chance); long words don't underflow
 
     def judge(batches):
@@ -190,11 +201,17 @@ def score_documents(docs: DataFrame, train: Column, key: str = "doc_id", text: s
 
     learned.mapInArrow(judge, "name bigint, n bigint, base double, score double, spelled double").write.parquet(f"{scratch}/judged")
     judged = spark.read.parquet(f"{scratch}/judged")
-    is_common = F.col("n") >= COMMON_SHARE * tokens
+    counted, often = count_pairs(own.where("trained").select("body"))
+    counted.write.parquet(f"{scratch}/pairs")
+    learned_tokens = judged.select("name", "n", "score").unionByName(
+        spark.range(int(ends > 0)).select(F.lit(int(END_NAME.view(np.int64))).alias("name"), F.lit(ends).alias("n"), F.lit(end).alias("score")))
+    states, follows = word_states(spark.read.parquet(f"{scratch}/pairs"), learned_tokens.where(F.col("n") >= LEAST_PAIR), scratch)
+    judged = judged.join(states, "name", "left").withColumn("score", F.col("score") + F.coalesce("rest", F.lit(0.0))).drop("rest")
+    after_end = states.where(F.col("name") == int(END_NAME.view(np.int64))).first()
+    is_common, is_common_pair = F.col("n") >= COMMON_SHARE * tokens, F.col("n") >= COMMON_PAIR_SHARE * tokens
     common = judged.where(is_common).select("name", "base", "score").toArrow()
-    names, base, score = (c.to_numpy() for c in common.columns)
-    order = np.argsort(names.view(np.uint64))
-    names, base, score = names.view(np.uint64)[order], base[order], score[order]
+    names, base, score = by_name(common)
+    pair_names, gain = by_name(follows.where(is_common_pair).select("name", "score").toArrow())
 
     def tell(batches):
         for batch in slices(batches, limit=TEXT_BYTES):
@@ -211,7 +228,14 @@ def score_documents(docs: DataFrame, train: Column, key: str = "doc_id", text: s
             spelled = np.zeros(len(others))
             spelled[needed] = tree.scores(*padded(data, starts[~known][example[needed]], stops[~known][example[needed]])) + novel
             sums[1] += np.bincount(in_text[~known][new], spelled[word[new]], n)
-            pair, times = np.unique(in_text[~known] * max(1, len(others)) + word, return_counts=True)
+            follow, follow_text = pair_marks(*pairs(name, first)), np.repeat(np.arange(n), np.diff(first) + 1)
+            common_pair, where = lookup(pair_names, follow)
+            sums[1] += np.bincount(follow_text[common_pair], gain[where[common_pair]], n)
+            rare = ~common_pair & frequent.passes(often, follow)
+            follow, which = np.unique(follow[rare], return_inverse=True)
+            in_text, word = np.append(in_text[~known], follow_text[rare]), np.append(word, which + len(others))
+            others = np.append(others, follow)
+            pair, times = np.unique(in_text * max(1, len(others)) + word, return_counts=True)
             in_text, word = np.divmod(pair, max(1, len(others)))
             bounds = pa.array(np.searchsorted(in_text, np.arange(n + 1)).astype(np.int32))
             lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (others[word].view(np.int64), times)]
@@ -219,15 +243,16 @@ def score_documents(docs: DataFrame, train: Column, key: str = "doc_id", text: s
 
     own.mapInArrow(tell, "doc bigint, trained boolean, words bigint, known bigint, base double, score double, names array<bigint>, times array<bigint>").write.parquet(f"{scratch}/texts")
     texts = spark.read.parquet(f"{scratch}/texts")
+    parts = (judged.where(~is_common).select("name", F.lit(1).alias("known"), "base", "score", "spelled")
+             .unionByName(follows.where(~is_common_pair).select("name", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score", F.lit(0.0).alias("spelled"))))
     # Both sides grow with the corpus, so neither is broadcast. What a word counted by its bytes goes where it is known.
     others = (texts.select("doc", "trained", F.explode(F.arrays_zip("names", "times")).alias("word")).select("doc", "trained", F.col("word.names").alias("name"), F.col("word.times").alias("times"))
-              .join(judged.where(~is_common).hint("merge"), "name")
+              .join(parts.hint("merge"), "name")
               .withColumn("score", F.col("score") - F.when(F.col("trained"), 0.0).otherwise(F.col("spelled")))
-              .select("doc", F.lit(False).alias("trained"), F.lit(0).alias("texts"), F.lit(0).alias("words"), F.col("times").alias("known"), *[(F.col("times") * F.col(c)).alias(c) for c in ("base", "score")]))
+              .select("doc", F.lit(False).alias("trained"), F.lit(0).alias("texts"), F.lit(0).alias("words"), (F.col("times") * F.col("known")).alias("known"), *[(F.col("times") * F.col(c)).alias(c) for c in ("base", "score")]))
     sums = (texts.select("doc", "trained", F.lit(1).alias("texts"), "words", "known", "base", "score").unionByName(others)
             .groupBy("doc").agg(F.bool_or("trained").alias("trained"), *[F.sum(c).alias(c) for c in ("texts", "words", "known", "base", "score")]))
-    chance = tree.scores(np.array([EDGE, END], np.uint8), np.array([0]))[0]
-    end = float(smoothed(ends, chance))
+    end += after_end.rest if after_end else 0.0
     n_tokens = F.col("words") + F.col("texts")
     return sums.select(
         "doc", "trained", n_tokens.alias("n_tokens"), (F.col("known") + F.col("texts") * int(ends > 0)).alias("n_known"),
@@ -240,6 +265,13 @@ def record(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], names=list(columns))
 
 
+def by_name(table: pa.Table) -> list[np.ndarray]:
+    """The columns as arrays, sorted by the first, which holds fingerprints."""
+    names, *values = (c.to_numpy() for c in table.columns)
+    order = np.argsort(names.view(np.uint64))
+    return [names.view(np.uint64)[order], *[v[order] for v in values]]
+
+
 def lower_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The lower-cased bytes of all texts, their words' starts and ends, and each text's first word."""
     data, offsets = text_buffer(texts)
@@ -258,6 +290,65 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield record(word=pa.StringArray.from_buffers(len(size), pa.py_buffer(offsets), pa.py_buffer(spelled)), n=count)
 
 
+def pairs(name: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What stands before each word and end of the texts, and these words and ends themselves."""
+    token = np.insert(name, first, END_NAME)
+    return token[:-1], token[1:]
+
+
+def pair_marks(previous: np.ndarray, token: np.ndarray) -> np.ndarray:
+    return mix(previous * BASE + token)
+
+
+def count_pairs(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The pairs of neighbours that occur `LEAST_PAIR` times (previous, name, n), and a bitmap that has them all."""
+    def neighbours(batch):
+        for part in slices([batch], limit=TEXT_BYTES):
+            data, starts, stops, first = lower_words(part.column(0))
+            yield pairs(byte_runs(data).of(starts, stops), first)
+
+    often = frequent.bitmap(texts, lambda batch: (np.unique(pair_marks(*x), return_counts=True) for x in neighbours(batch)), LEAST_PAIR)
+
+    def count(batches):
+        for batch in batches:
+            for previous, token in neighbours(batch):
+                mark = pair_marks(previous, token)
+                kept = np.flatnonzero(frequent.passes(often, mark))
+                _, example, n = np.unique(mark[kept], return_index=True, return_counts=True)
+                yield record(previous=previous[kept[example]].view(np.int64), name=token[kept[example]].view(np.int64), n=n)
+
+    counted = texts.mapInArrow(count, "previous bigint, name bigint, n bigint").groupBy("previous", "name").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= LEAST_PAIR), often
+
+
+def word_states(counted: DataFrame, known: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The preceding words that are states, and their entries, from the counted pairs and the `known`
+    words (name, n, score).
+
+    A state (name, rest) adds `rest` to a text's score for each time it occurs: what it leaves to the
+    words' own probabilities. An entry (name, n, score) is named by the pair and adds `score`.
+    """
+    spark = counted.sparkSession
+    entries = counted.join(known.select("name", "score"), "name")
+    bits = F.sum(F.col("n") * (F.log2("n") - F.col("score") * float(np.log2(10))))
+    (entries.groupBy("previous").agg(F.sum("n").alias("followed"), bits.alias("bits"))
+     .join(known.select(F.col("name").alias("previous"), F.col("n").alias("total")), "previous")
+     .where(F.col("bits") - F.col("followed") * F.log2("total") >= EVIDENCE_BITS)
+     .select("previous", "total", (F.col("total") - F.col("followed") + PRIOR).alias("left")).write.parquet(f"{scratch}/states"))
+    states = spark.read.parquet(f"{scratch}/states")
+
+    def name_pairs(batches):
+        for batch in batches:
+            previous, token, n, score, left = (c.to_numpy(False) for c in batch.columns)
+            mark = pair_marks(previous.view(np.uint64), token.view(np.uint64))
+            yield record(name=mark.view(np.int64), n=n, score=np.log10(n / (left * 10.0**score) + 1))
+
+    (entries.join(states, "previous").select("previous", "name", "n", "score", "left")
+     .mapInArrow(name_pairs, "name bigint, n bigint, score double").write.parquet(f"{scratch}/follows"))
+    return (states.select(F.col("previous").alias("name"), F.log10(F.col("left") / (F.col("total") + PRIOR)).alias("rest")),
+            spark.read.parquet(f"{scratch}/follows"))
+
+
 def learn(counted: DataFrame, symbols: int, ends: int) -> SuffixTree:
     """The tree of the counted words, which have `symbols` bytes with one edge each, and of `ends`
     text ends, which follow a word's edge.

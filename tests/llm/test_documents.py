@@ -150,6 +150,26 @@ def test_new_words_score_by_their_bytes(spark):
     assert math.isclose(got[206].score - got[202].score, got[204].score - got[205].score, rel_tol=1e-9)
 
 
+def test_scores_depend_on_the_order_of_words(spark, monkeypatch):
+    chain = "one two three four five six".split()
+    rng = random.Random(3)
+    mixed = lambda: " ".join(rng.sample(chain, 6))
+    learned = [(i, " ".join(chain)) for i in range(90)] + [(i, mixed()) for i in range(90, 120)]
+    probes = [(200, " ".join(chain)), (201, " ".join(chain[::-1])), (202, "two"), (203, "")]
+    docs = spark.createDataFrame(learned + probes, "doc_id bigint, text string")
+    scores = lambda: {r.doc: r.score for r in scoring.score_documents(docs, docs.doc_id < 200).collect()}
+    got = scores()
+    assert got[200] > got[201] + 3 and math.isclose(got[200], got[0], rel_tol=1e-9)
+    # Each word follows the one before it in most texts, so a whole text is likely.
+    seen = Counter(p for _, t in learned for p in zip(["", *t.split()], [*t.split(), ""]))
+    assert got[200] > sum(math.log10(seen[p] / 120) for p in zip(["", *chain], [*chain, ""])) - 0.5
+    # Pairs that are looked up where they are stored count like those that every task has.
+    monkeypatch.setattr(scoring, "COMMON_PAIR_SHARE", 1)
+    assert all(math.isclose(x, got[k], rel_tol=1e-9) for k, x in scores().items())
+    monkeypatch.setattr(scoring, "COMMON_SHARE", 1)
+    assert all(math.isclose(x, got[k], rel_tol=1e-9) for k, x in scores().items())
+
+
 def test_codec_equals_the_library(docs, texts, empty):
     from tokenizers import Tokenizer
 
